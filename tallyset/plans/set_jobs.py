@@ -154,3 +154,54 @@ def staged_token_difference(spark: SparkSession, folder: str, num_shards: int |
     stage = fresh_location(spark, "marker-stage")
     out = fresh_location(spark, "staged-difference")
     return staged_difference(side_tokens(spark, folder), stage, out, num_shards, line_input_locations(spark, folder))
+
+
+# --- sinks as lines -----------------------------------------------------------------
+
+WRITE_UNION_LINES_SQL = TOKENS_SQL + "SELECT concat(token, chr(9), count(*)) AS line FROM ab GROUP BY token"
+WRITE_INTERSECTION_LINES_SQL = TOKENS_SQL + (
+    "SELECT concat(token, chr(9)) AS line FROM "
+    "(SELECT token FROM ab WHERE side = 'A' INTERSECT SELECT token FROM ab WHERE side = 'B')"
+)
+
+
+def _raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    return read_lines(spark, path).select(F.col("value").alias("line"))
+
+
+def write_union_lines(spark: SparkSession, folder: str, num_shards: int | None = None) -> DataFrame:
+    """The exact text lines the union sink writes (``token<TAB>count``), read back as ``line``."""
+    out = fresh_location(spark, "union-lines")
+    write_union(side_tokens(spark, folder), out, num_shards, inputs=line_input_locations(spark, folder))
+    return _raw_lines(spark, out)
+
+
+def write_intersection_lines(spark: SparkSession, folder: str, num_shards: int | None = None) -> DataFrame:
+    """The intersection sink's lines (``token<TAB>``) after it replaced an older result at the same place.
+
+    The location first receives the union result in more shards; the
+    intersection then overwrites it, and no file of the first write may
+    remain.
+    """
+    out = fresh_location(spark, "intersection-lines")
+    tagged = side_tokens(spark, folder)
+    inputs = line_input_locations(spark, folder)
+    write_union(tagged, out, 12, inputs=inputs)
+    write_intersection(tagged, out, num_shards, inputs=inputs)
+    return _raw_lines(spark, out)
+
+
+SORTED_UNION_SHARDS_SQL = UNION_COUNTS_SQL
+
+
+def sorted_union_shards(spark: SparkSession, folder: str, num_shards: int = 6) -> DataFrame:
+    """The union result written in ``num_shards`` sorted shards: ``shard, token, cnt``.
+
+    The shard of each row is the part file it was read back from, so the
+    result shows the layout that was written.
+    """
+    out = fresh_location(spark, "union-shards")
+    write_union(side_tokens(spark, folder), out, num_shards, inputs=line_input_locations(spark, folder))
+    back = read_key_values(spark, out).withColumn("_file", F.input_file_name())
+    shard = F.regexp_extract(F.col("_file"), r"part-(\d+)", 1).cast("int")
+    return back.select(shard.alias("shard"), "token", F.col("val").cast("bigint").alias("cnt"))
