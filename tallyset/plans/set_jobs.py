@@ -205,3 +205,66 @@ def sorted_union_shards(spark: SparkSession, folder: str, num_shards: int = 6) -
     back = read_key_values(spark, out).withColumn("_file", F.input_file_name())
     shard = F.regexp_extract(F.col("_file"), r"part-(\d+)", 1).cast("int")
     return back.select(shard.alias("shard"), "token", F.col("val").cast("bigint").alias("cnt"))
+
+
+# --- chained difference with resumable steps ---------------------------------------------
+
+CHAINED_DIFFERENCE_SQL = TOKENS_SQL + (
+    "SELECT token FROM tokens WHERE collection = 'A' "
+    "EXCEPT SELECT token FROM tokens WHERE collection IN ('B', 'C')"
+)
+
+
+def _committed_steps(spark: SparkSession, chain: str) -> dict[int, str]:
+    try:
+        log = spark.read.parquet(f"{chain}/_steps").collect()
+    except Exception as err:  # no step has committed yet
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return {}
+        raise
+    return {row.step: row.path for row in log}
+
+
+def chained_difference(
+    spark: SparkSession,
+    folder: str,
+    collections: tuple[str, ...] = ("A", "B", "C"),
+    chain: str | None = None,
+    output: str | None = None,
+    stop_after: int | None = None,
+) -> DataFrame:
+    """First collection minus each later one, one stored step per subtraction.
+
+    Step ``i`` reads the surviving tokens of step ``i - 1`` (or the first
+    collection), removes every token of collection ``i + 1`` and stores
+    what survives as ``token<TAB>`` lines.  A step counts as done only once
+    its entry in the chain's step log is written, after its files
+    committed; a rerun with the same ``chain`` skips done steps and never
+    reads the files of a step that stopped.  ``stop_after`` ends the run
+    after that many steps, leaving the chain to be resumed.
+    """
+    if len(collections) < 2:
+        raise ValueError("a chained difference needs at least two collections")
+    chain = chain or fresh_location(spark, "chain")
+    inputs = line_input_locations(spark, folder)
+    done = _committed_steps(spark, chain)
+    steps = len(collections) - 1
+    for i in range(steps):
+        if i in done:
+            continue
+        if stop_after is not None and i >= stop_after:
+            return read_keys(spark, done[max(done)]) if done else side_tokens(spark, folder, collections[:1]).select("token").limit(0)
+        if i == 0:
+            left = side_tokens(spark, folder, collections[:1]).select("token")
+        else:
+            left = read_keys(spark, done[i - 1])
+        right = side_tokens(spark, folder, collections[i + 1 : i + 2]).select("token")
+        survivors = difference_tagged(tag_sources(left, right))
+        path = f"{chain}/step-{i}-{fresh_location(spark, 's').rsplit('-', 1)[-1]}"
+        write_keys(survivors, path, inputs=inputs)
+        spark.createDataFrame([(i, path)], "step INT, path STRING").write.mode("append").parquet(f"{chain}/_steps")
+        done[i] = path
+    final = read_keys(spark, done[steps - 1])
+    out = output or fresh_location(spark, "chained-difference")
+    write_keys(final, out, inputs=inputs + [chain])
+    return read_keys(spark, out)
