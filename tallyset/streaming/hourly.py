@@ -7,7 +7,8 @@ that arrived strictly before it.  Each micro-batch:
 
 1. takes the watermark reached by earlier batches from the progress log,
 2. computes each row's own watermark within the batch (an exclusive
-   running maximum over the batch's distinct arrival times),
+   running maximum over the batch's distinct arrival times, taken in
+   parallel over range partitions of the arrival time),
 3. stores the counts of its non-late rows per window, collection and token,
 4. emits, once, the windows that no later row can change any more
    (window end at or before the new watermark minus ``allowed``),
@@ -21,11 +22,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyset.operators.tokenize import SIDE, tokenize
+from tallyset.operators.running import max_before
+from tallyset.operators.tokenize import tokenize
 from tallyset.streaming.common import read_log, write_batch
 
 ALLOWED = dt.timedelta(hours=2)
@@ -52,12 +54,9 @@ def row_watermarks(batch: DataFrame, start: dt.datetime | None) -> DataFrame:
     maximum is taken over the batch's distinct arrival times, one row per
     time, then joined back.
     """
-    arrivals = batch.groupBy("ingested_at").agg(F.max("written_at").alias("m"))
-    before = Window.orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
-    wm = F.max("m").over(before)
+    marks = max_before(batch, "ingested_at", "written_at", "wm")
     if start is not None:
-        wm = F.greatest(F.coalesce(wm, F.lit(start)), F.lit(start))
-    marks = arrivals.select("ingested_at", wm.alias("wm"))
+        marks = marks.withColumn("wm", F.greatest(F.col("wm"), F.lit(start)))
     return batch.join(marks, "ingested_at")
 
 
