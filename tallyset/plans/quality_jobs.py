@@ -192,3 +192,15 @@ def casefolded_union_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counted union of A and B over folded tokens: ``token`` (the norm), ``cnt``."""
     c = _norm_counts(spark, folder)
     return c.select("token", (F.col("a_cnt") + F.col("b_cnt")).alias("cnt"))
+
+
+def casefolded_token_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Norms of A that no B token folds to: ``token`` (the norm), ``cnt`` (A occurrences folding to it).
+
+    One spelling in B removes the norm, whatever case or composition A
+    uses: ``Straße`` in B removes ``straße`` from A.  ``STRASSE`` has the
+    norm ``strasse`` and stays apart, since lower-casing is not full case
+    folding.
+    """
+    c = _norm_counts(spark, folder)
+    return c.where("a_cnt > 0 AND b_cnt = 0").select("token", F.col("a_cnt").alias("cnt"))

@@ -55,8 +55,10 @@ def test_casefolded_counts_against_python(spark, data_dir):
         (a if c == "A" else b)[unicodedata.normalize("NFC", t.lower())] += 1
     got_u = {r.token: r.cnt for r in quality_jobs.casefolded_union_counts(spark, folder).collect()}
     got_i = {r.token: (r.a_cnt, r.b_cnt) for r in quality_jobs.casefolded_token_intersection(spark, folder).collect()}
+    got_d = {r.token: r.cnt for r in quality_jobs.casefolded_token_difference(spark, folder).collect()}
     assert got_u == dict(a + b)
     assert got_i == {k: (a[k], b[k]) for k in set(a) & set(b)}
+    assert got_d == {k: a[k] for k in set(a) - set(b)}
 
 
 def test_final_sigma_and_composition(spark):
