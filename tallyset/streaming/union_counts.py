@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyset.streaming.common import latest_per_key, read_log, stream_tokens, write_batch
+from tallyset.streaming.common import stream_tokens, write_batch
+from tallyset.streaming.compaction import folded_counts
 
 
 def start_union_counts(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -27,5 +28,9 @@ def start_union_counts(lines: DataFrame, table: str, checkpoint: str, available_
 
 
 def read_union_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The counts table as of the last completed batch: ``token, cnt``."""
-    return latest_per_key(read_log(spark, table, "token STRING, cnt BIGINT"), ["token"]).select("token", "cnt")
+    """The counts table as of the last completed batch: ``token, cnt``.
+
+    The latest committed compaction of the log, if any, stands in for the
+    batches it covers.
+    """
+    return folded_counts(spark, table).select("token", "cnt")

@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tallyset.streaming.common import LINE_SCHEMA, line_stream, run_until_drained
+from tallyset.streaming.compaction import compact_union_counts, latest_compaction
 from tallyset.streaming.difference import read_difference_events, read_token_difference, start_token_difference
 from tallyset.streaming.first_seen import read_alerts, read_first_seen, start_first_seen
 from tallyset.streaming.hourly import read_emitted_windows, read_hourly_counts, start_hourly_counts
@@ -59,6 +60,33 @@ def test_union_counts_survive_restart(spark, workdir):
     assert {r.token: r.cnt for r in read_union_counts(spark, table).collect()} == dict(Counter(t for _, t in _tokens(rows)))
 
 
+def test_compaction_between_runs_keeps_the_counts(spark, workdir):
+    table = os.path.join(workdir, "t")
+    landing = os.path.join(workdir, "landing")
+    ckpt = os.path.join(workdir, "ckpt")
+    assert compact_union_counts(spark, table).count() == 0
+    for batch in BATCHES[:2]:
+        _land(spark, landing, batch)
+    run_until_drained(start_union_counts(line_stream(spark, landing, 1), table, ckpt))
+    first = {r.token: r.cnt for r in compact_union_counts(spark, table).collect()}
+    early = [r for b in BATCHES[:2] for r in b]
+    assert first == dict(Counter(t for _, t in _tokens(early)))
+    assert latest_compaction(spark, table).through_batch == 1
+    # Nothing new: the same compaction comes back and no run is added.
+    again = {r.token: r.cnt for r in compact_union_counts(spark, table).collect()}
+    assert again == first and spark.read.parquet(f"{table}-compacted/_runs").count() == 1
+    for batch in BATCHES[2:]:
+        _land(spark, landing, batch)
+    run_until_drained(start_union_counts(line_stream(spark, landing, 1), table, ckpt))
+    rows = [r for b in BATCHES for r in b]
+    want = dict(Counter(t for _, t in _tokens(rows)))
+    # Before the second compaction the reader combines the stage with the newer batches.
+    assert {r.token: r.cnt for r in read_union_counts(spark, table).collect()} == want
+    assert {r.token: r.cnt for r in compact_union_counts(spark, table).collect()} == want
+    assert latest_compaction(spark, table).through_batch == 3
+    assert {r.token: r.cnt for r in read_union_counts(spark, table).collect()} == want
+
+
 def test_difference_withdraws_for_good(spark, workdir):
     table = os.path.join(workdir, "t")
     _run_in_two_parts(spark, workdir, start_token_difference, table)
