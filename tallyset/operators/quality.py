@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,8 +20,23 @@ def first_delivery(df: DataFrame, line_key: Sequence[str] = ("file_path", "byte_
     return best.select(*line_key, "_r.*").select(*df.columns)
 
 
-def is_redelivery(line_key: Sequence[str] = ("file_path", "byte_offset"),
-                  order: Sequence[str] = ("ingested_at", "line_id")) -> Column:
-    """True for every row that is not the first delivery of its line key (a window over the key's copies)."""
-    w = Window.partitionBy(*line_key).orderBy(*order)
-    return F.row_number().over(w) > 1
+def mark_redeliveries(df: DataFrame, line_key: Sequence[str] = ("file_path", "byte_offset"),
+                      order: Sequence[str] = ("ingested_at", "line_id"), out: str = "redelivered") -> DataFrame:
+    """``df`` with ``out``: True for every row that is not the first delivery of its line key.
+
+    The first delivery of each key is found by a ``min`` aggregate (combined
+    map-side, so a key delivered millions of times costs one row per task
+    before the shuffle) and joined back; a row is a re-delivery when its
+    ``order`` values are not the first ones.  ``order`` must identify a row
+    within its key.
+    """
+    keys = list(line_key)
+    first = df.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_first"))
+    first = first.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_first")
+    # NULL keys match each other, as they group together above.
+    same = [df[k].eqNullSafe(first[f"_k{i}"]) for i, k in enumerate(keys)]
+    cond = same[0]
+    for c in same[1:]:
+        cond = cond & c
+    marked = df.join(first, cond, "left").drop(*[f"_k{i}" for i in range(len(keys))])
+    return marked.withColumn(out, F.struct(*order) != F.col("_first")).drop("_first")

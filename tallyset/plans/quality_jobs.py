@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyset.functions.tokens import line_text, strip_delimiters, token_array
-from tallyset.operators.quality import first_delivery, is_redelivery
+from tallyset.operators.quality import first_delivery, mark_redeliveries
 from tallyset.operators.setops import union_counts_tagged
 from tallyset.operators.tokenize import SIDE, tokenize
 from tallyset.plans.inputs import TOKENS_SQL, lines_of
@@ -68,11 +68,11 @@ def line_problems(lines: DataFrame) -> DataFrame:
     text = line_text("value", "byte_offset")
     reason = (
         F.when(F.col("value").isNull(), "null_value")
-        .when(is_redelivery(), "redelivered")
+        .when(F.col("_redelivered"), "redelivered")
         .when(F.size(token_array(text)) == 0, "no_tokens")
         .when(F.col("value").contains("�"), "replacement_char")
     )
-    return lines.withColumn("reason", reason)
+    return mark_redeliveries(lines, out="_redelivered").withColumn("reason", reason).drop("_redelivered")
 
 
 def validate_text_lines(spark: SparkSession, folder: str, clean: str | None = None, quarantine: str | None = None) -> DataFrame:
