@@ -10,6 +10,8 @@ that arrived strictly before it.  Each micro-batch:
    running maximum over the batch's distinct arrival times, taken in
    parallel over range partitions of the arrival time),
 3. stores the counts of its non-late rows per window, collection and token,
+   each file sorted by window so that Parquet row-group statistics let a
+   window filter skip the rest of a large log,
 4. emits, once, the windows that no later row can change any more
    (window end at or before the new watermark minus ``allowed``),
 5. records its watermark last, so a replayed batch sees the same start.
@@ -25,6 +27,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 
 from tallyset.operators.running import max_before
 from tallyset.operators.tokenize import tokenize
@@ -70,23 +73,33 @@ def window_counts(rows: DataFrame, allowed: dt.timedelta = ALLOWED) -> DataFrame
     return toks.groupBy("window_start", "collection", "token").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def _write_counts(df: DataFrame, counts: str, batch_id: int) -> None:
+    """Store a batch's window counts under ``batch_id=<n>``, sorted by window within each file."""
+    df.sortWithinPartitions("window_start").write.mode("overwrite").parquet(f"{counts}/batch_id={batch_id}")
+
+
 def start_hourly_counts(
     lines: DataFrame, counts: str, emitted: str, progress: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prior = read_log(spark, progress, "wm TIMESTAMP_NTZ").where(F.col("batch_id") < batch_id)
-        start = prior.agg(F.max("wm")).first()[0]
-        write_batch(window_counts(row_watermarks(batch, start)), counts, batch_id)
-        reached = batch.agg(F.max("written_at")).first()[0]
+        # The batch is read for the watermarks, the counts and its greatest event time.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            prior = read_log(spark, progress, "wm TIMESTAMP_NTZ").where(F.col("batch_id") < batch_id)
+            start = prior.agg(F.max("wm")).first()[0]
+            _write_counts(window_counts(row_watermarks(batch, start)), counts, batch_id)
+            reached = batch.agg(F.max("written_at")).first()[0]
+        finally:
+            batch.unpersist()
         new_wm = max(w for w in (start, reached) if w is not None) if (start or reached) else None
         if new_wm is not None:
             old_edge = (start - ALLOWED) if start is not None else None
             new_edge = new_wm - ALLOWED
-            end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-            closing = end <= F.lit(new_edge)
+            # Bounds on window_start itself, so the filter reaches the Parquet scan.
+            closing = F.col("window_start") <= F.lit(new_edge - dt.timedelta(hours=1))
             if old_edge is not None:
-                closing = closing & (end > F.lit(old_edge))
+                closing = closing & (F.col("window_start") > F.lit(old_edge - dt.timedelta(hours=1)))
             done = read_log(spark, counts, COUNT_SCHEMA).where(F.col("batch_id") <= batch_id).where(closing)
             final = done.groupBy("window_start", "collection", "token").agg(F.sum("cnt").alias("cnt"))
             write_batch(final, emitted, batch_id)
