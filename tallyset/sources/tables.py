@@ -28,8 +28,13 @@ def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFr
     returned untouched, so this adds no shuffle at scale.
     """
     spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = min_partitions or spark.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # A Spark Connect session exposes no partition count; its scans are left as they are.
+        return df
+    if have >= want:
         return df
     return df.repartition(want, key)
 
