@@ -41,13 +41,6 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable: point the context at the shared root."""
-    root = shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
-
-
 def build_session(app: str = "tallyset", master: str | None = None) -> SparkSession:
     """A session with the settings the jobs are written for: UTC times, adaptive execution."""
     builder = (
