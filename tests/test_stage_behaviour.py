@@ -96,3 +96,61 @@ def test_minhash_pairs_match_exact_pairs(spark, sf001):
     approx = {(r.a_file, r.b_file): r.est_jaccard for r in sketch_jobs.approx_similar_file_pairs(spark, sf001).collect()}
     assert all(exact.get(k, 0) >= 0.7 or v >= 0.7 for k, v in approx.items())
     assert sum(k in approx for k in exact) >= 0.95 * len(exact)
+
+
+def test_stage_run_changes_on_made_up_runs(spark, workdir):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    t = lambda d: dt.datetime(2026, 5, d, 12, 0)
+    # Made-up catalog: path p has an older run 1, a current run 2 and a stopped run 3 (never picked);
+    # path q has a single committed run 4.
+    runs = pa.table(
+        {
+            "run_id": [1, 2, 3, 4],
+            "kind": ["counts", "counts", "counts", "marker"],
+            "stage_path": ["p", "p", "p", "q"],
+            "left_input": ["a"] * 4,
+            "right_input": ["b"] * 4,
+            "shards": pa.array([1, 1, 1, 1], pa.int32()),
+            "started_at": [t(1), t(2), t(3), t(1)],
+            "committed_at": [t(1), t(2), None, t(1)],
+        }
+    )
+    lines = [
+        (1, "part-0", 1, "same\t5"),
+        (1, "part-0", 2, "gone\t1"),
+        (1, "part-0", 3, "moved\t2"),
+        (1, "part-0", 4, "bad\tx"),
+        (2, "part-0", 1, "same\t5"),
+        (2, "part-0", 2, "moved\t3"),
+        # A repeated key: the first line by file and line wins.
+        (2, "part-1", 1, "fresh\t7"),
+        (2, "part-1", 2, "fresh\t9"),
+        # Malformed lines never load: no tab, two tabs, a leading zero.
+        (2, "part-1", 3, "bad"),
+        (2, "part-1", 4, "gone\t1\textra"),
+        (2, "part-1", 5, "lead\t07"),
+        (3, "part-0", 1, "same\t6"),
+        (4, "part-0", 1, "k\t0"),
+        (4, "part-0", 2, "m\t-1"),
+    ]
+    stage = pa.table(
+        {
+            "run_id": [r[0] for r in lines],
+            "file_name": [r[1] for r in lines],
+            "line_no": [r[2] for r in lines],
+            "value": [r[3] for r in lines],
+        }
+    )
+    pq.write_table(runs, os.path.join(workdir, "stage_runs.parquet"))
+    pq.write_table(stage, os.path.join(workdir, "stage_lines.parquet"))
+    got = sorted(map(tuple, stage_jobs.stage_run_changes(spark, workdir).collect()))
+    assert got == [
+        ("p", "fresh", "added", None, "7"),
+        ("p", "gone", "removed", "1", None),
+        ("p", "moved", "changed", "2", "3"),
+        ("q", "k", "added", None, "0"),
+        ("q", "m", "added", None, "-1"),
+    ]
