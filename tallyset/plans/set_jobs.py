@@ -253,7 +253,7 @@ def chained_difference(
         if i in done:
             continue
         if stop_after is not None and i >= stop_after:
-            return read_keys(spark, done[max(done)]) if done else side_tokens(spark, folder, collections[:1]).select("token").limit(0)
+            return read_keys(spark, done[max(done)]) if done else spark.createDataFrame([], "token STRING")
         if i == 0:
             left = side_tokens(spark, folder, collections[:1]).select("token")
         else:
