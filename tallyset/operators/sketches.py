@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyset.operators.tokenize import SIDE
+from tallyset.session import fresh_location
 
 
 def vocabulary_sizes(tagged: DataFrame, labels: tuple[str, str] = ("A", "B"), lg_entries: int = 14) -> DataFrame:
@@ -77,7 +78,11 @@ def heavy_hitters(tokens: DataFrame, share: float, k: int = 20000, column: str =
         yield pd.DataFrame({column: [None], "est": [0], "n": [rows]})
 
     parts = tokens.select(column).mapInPandas(summarize, f"{column} string, est long, n long")
-    merged = parts.groupBy(column).agg(F.sum("est").alias("est"), F.sum("n").alias("n")).persist()
+    summed = parts.groupBy(column).agg(F.sum("est").alias("est"), F.sum("n").alias("n"))
+    # The merged summaries are read twice (the row total, then the cut), so they are stored once.
+    at = fresh_location(tokens.sparkSession, "heavy-hitter-summaries")
+    summed.write.parquet(at)
+    merged = tokens.sparkSession.read.parquet(at)
     total = merged.where(F.col(column).isNull()).select("n").first()
     rows = total.n if total is not None else 0
     floor = rows * (share - 1.0 / (2 * (k + 1)))
