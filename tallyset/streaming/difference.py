@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyset.operators.tokenize import SIDE
-from tallyset.streaming.common import latest_per_key, read_log, stream_tokens, write_batch
+from tallyset.streaming.common import read_log, stream_tokens, write_batch
+from tallyset.streaming.compaction import compact_log, folded_log
+
+STATE_SCHEMA = "token STRING, present BOOLEAN"
 
 
 def start_token_difference(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -33,11 +36,15 @@ def start_token_difference(lines: DataFrame, table: str, checkpoint: str, availa
 
 
 def read_token_difference(spark: SparkSession, table: str) -> DataFrame:
-    """Tokens currently in A minus B: ``token``."""
-    state = latest_per_key(read_log(spark, table, "token STRING, present BOOLEAN"), ["token"])
-    return state.where("present").select("token")
+    """Tokens currently in A minus B: ``token`` (from the latest compaction on, if any)."""
+    return folded_log(spark, table, STATE_SCHEMA, ["token"]).where("present").select("token")
+
+
+def compact_token_difference(spark: SparkSession, table: str) -> DataFrame:
+    """Fold the membership log into a committed snapshot: ``token, present``."""
+    return compact_log(spark, table, STATE_SCHEMA, ["token"])
 
 
 def read_difference_events(spark: SparkSession, table: str) -> DataFrame:
     """Published changes in order: ``batch_id, token, present`` (true = added, false = withdrawn)."""
-    return read_log(spark, table, "token STRING, present BOOLEAN").select("batch_id", "token", "present")
+    return read_log(spark, table, STATE_SCHEMA).select("batch_id", "token", "present")

@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyset.operators.tokenize import SIDE
 from tallyset.plans.inputs import TOKENS_SQL
-from tallyset.streaming.common import latest_per_key, read_log, stream_tokens, write_batch
+from tallyset.streaming.common import read_log, stream_tokens, write_batch
+from tallyset.streaming.compaction import compact_log, folded_log
 
 STATE_SCHEMA = "token STRING, first_a TIMESTAMP_NTZ, first_b TIMESTAMP_NTZ, new_in_b BOOLEAN"
 
@@ -53,10 +54,13 @@ def start_first_seen(lines: DataFrame, table: str, alerts: str, checkpoint: str,
 
 
 def read_first_seen(spark: SparkSession, table: str) -> DataFrame:
-    """The first-seen table: ``token, first_a, first_b, new_in_b``."""
-    return latest_per_key(read_log(spark, table, STATE_SCHEMA), ["token"]).select(
-        "token", "first_a", "first_b", "new_in_b"
-    )
+    """The first-seen table: ``token, first_a, first_b, new_in_b`` (from the latest compaction on, if any)."""
+    return folded_log(spark, table, STATE_SCHEMA, ["token"])
+
+
+def compact_first_seen(spark: SparkSession, table: str) -> DataFrame:
+    """Fold the first-seen log into a committed snapshot: ``token, first_a, first_b, new_in_b``."""
+    return compact_log(spark, table, STATE_SCHEMA, ["token"])
 
 
 def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:

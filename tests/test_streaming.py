@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyset.streaming.common import LINE_SCHEMA, line_stream, run_until_drained
 from tallyset.streaming.compaction import compact_union_counts, latest_compaction
-from tallyset.streaming.difference import read_difference_events, read_token_difference, start_token_difference
-from tallyset.streaming.first_seen import read_alerts, read_first_seen, start_first_seen
+from tallyset.streaming.difference import (
+    compact_token_difference,
+    read_difference_events,
+    read_token_difference,
+    start_token_difference,
+)
+from tallyset.streaming.first_seen import compact_first_seen, read_alerts, read_first_seen, start_first_seen
 from tallyset.streaming.hourly import read_emitted_windows, read_hourly_counts, start_hourly_counts
 from tallyset.streaming.union_counts import read_union_counts, start_union_counts
 
@@ -122,6 +127,51 @@ def test_first_seen_alerts_once(spark, workdir):
     assert sorted(alerted) == sorted(t for t, v in expected.items() if v[2])
 
 
+def _expected_first_seen(rows):
+    first = {}
+    for r, t in _tokens(rows):
+        fa, fb = first.get(t, (None, None))
+        if r[1] == "A":
+            fa = r[6] if fa is None else min(fa, r[6])
+        else:
+            fb = r[6] if fb is None else min(fb, r[6])
+        first[t] = (fa, fb)
+    return {t: (fa, fb, fb is not None and (fa is None or fb < fa)) for t, (fa, fb) in first.items()}
+
+
+def test_difference_and_first_seen_logs_compact_between_runs(spark, workdir):
+    landing, diff, seen = (os.path.join(workdir, n) for n in ("landing", "diff", "seen"))
+    alerts = os.path.join(workdir, "alerts")
+
+    def run():
+        run_until_drained(start_token_difference(line_stream(spark, landing, 1), diff, os.path.join(workdir, "c1")))
+        run_until_drained(start_first_seen(line_stream(spark, landing, 1), seen, alerts, os.path.join(workdir, "c2")))
+
+    for batch in BATCHES[:2]:
+        _land(spark, landing, batch)
+    run()
+    early = [r for b in BATCHES[:2] for r in b]
+    a = {t for r, t in _tokens(early, ("A",))}
+    b = {t for r, t in _tokens(early, ("B",))}
+    assert {r.token for r in compact_token_difference(spark, diff).where("present").collect()} == a - b
+    snap = {r.token: (r.first_a, r.first_b, r.new_in_b) for r in compact_first_seen(spark, seen).collect()}
+    assert snap == _expected_first_seen(early)
+    for batch in BATCHES[2:]:
+        _land(spark, landing, batch)
+    run()
+    rows = [r for b in BATCHES for r in b]
+    a = {t for r, t in _tokens(rows, ("A",))}
+    b = {t for r, t in _tokens(rows, ("B",))}
+    want_seen = _expected_first_seen(rows)
+    # Readers combine the snapshot with the later batches, before and after the next compaction.
+    for _ in range(2):
+        assert {r.token for r in read_token_difference(spark, diff).collect()} == a - b
+        got = {r.token: (r.first_a, r.first_b, r.new_in_b) for r in read_first_seen(spark, seen).collect()}
+        assert got == want_seen
+        compact_token_difference(spark, diff)
+        compact_first_seen(spark, seen)
+
+
 def test_hourly_counts_drop_late_rows_and_emit_once(spark, workdir):
     counts, emitted, progress = (os.path.join(workdir, n) for n in ("c", "e", "p"))
     _run_in_two_parts(spark, workdir, start_hourly_counts, counts, emitted, progress)
