@@ -26,7 +26,7 @@ END_MARK = 0xD800
 #: Pre-tokens beyond this many characters are hashed whole.
 HASHED = 64
 #: Distinct pre-tokens that a worker remembers between batches.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 #: A blank between two other characters always starts a pre-token, so a long text can be cut there.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 LONG_TEXT = 1_000_000
@@ -119,10 +119,15 @@ class BatchEncoder:
 
     def count(self, texts: Sequence[str]) -> np.ndarray:
         """Tokens of each text: piece counts times the frequency of each distinct pre-token in the text."""
-        text, entry = self.pretokens(texts)
-        pairs, frequency = np.unique(text << 32 | entry, return_counts=True)
-        total = np.bincount(pairs >> 32, frequency * self.n_ids[pairs & 0xFFFFFFFF], minlength=len(texts))
-        return total.astype(np.int64)
+        totals, start, size = [], 0, 0
+        for stop, text in enumerate(texts, 1):
+            size += len(text)
+            if size > LONG_TEXT or stop == len(texts):
+                owner, entry = self.pretokens(texts[start:stop])
+                pairs, frequency = np.unique(owner << 32 | entry, return_counts=True)
+                totals.append(np.bincount(pairs >> 32, frequency * self.n_ids[pairs & 0xFFFFFFFF], minlength=stop - start))
+                start, size = stop, 0
+        return np.concatenate([np.zeros(0), *totals]).astype(np.int64)
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each text has."""
