@@ -65,6 +65,11 @@ def covering_masks(radius: int) -> list[int]:
     return masks
 
 
+def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Bits that differ; unsigned, as numpy counts those of a signed number's absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _spanning_links(values: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
     """Links that connect the same values as all pairs within ``radius`` bits do, one per value at most.
 
@@ -75,7 +80,7 @@ def _spanning_links(values: np.ndarray, radius: int) -> Iterator[tuple[int, int]
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             value = queue.pop()
-            near = np.bitwise_count(left ^ value) <= radius
+            near = _apart(left, value) <= radius
             for other in left[near]:
                 yield int(value), int(other)
                 queue.append(other)
@@ -101,7 +106,7 @@ def close_links(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
             cuts = np.concatenate([[0], new, [len(key)] if batch is None else []]).astype(np.int64)
             size = np.diff(cuts)
             pairs = cuts[:-1][size == 2]
-            pairs = pairs[np.bitwise_count(value[pairs] ^ value[pairs + 1]) <= radius]
+            pairs = pairs[_apart(value[pairs], value[pairs + 1]) <= radius]
             found = [np.stack([value[pairs], value[pairs + 1]], 1)]
             for k in np.flatnonzero(size > 2):
                 found.append(np.array([*_spanning_links(value[cuts[k] : cuts[k + 1]], radius)], np.int64).reshape(-1, 2))
