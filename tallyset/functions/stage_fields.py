@@ -43,7 +43,7 @@ def tab_count(line: str | Column = "value") -> Column:
 def is_count_text(val: str | Column) -> Column:
     """Decimal digits, no sign, no leading zero (``0`` itself allowed), at most the BIGINT maximum."""
     v = _col(val)
-    shaped = v.rlike(r"^(0|[1-9][0-9]*)$")
+    shaped = v.rlike(r"^(0|[1-9][0-9]*)\z")
     fits = (F.length(v) < len(MAX_COUNT_TEXT)) | (
         (F.length(v) == len(MAX_COUNT_TEXT)) & (v <= F.lit(MAX_COUNT_TEXT))
     )

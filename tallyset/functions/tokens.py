@@ -53,4 +53,4 @@ def joined_tokens(text: str | Column) -> Column:
 
 def strip_delimiters(text: str | Column) -> Column:
     """``text`` without leading and trailing delimiter characters."""
-    return F.regexp_replace(_col(text), r"^[ \t\n\r\f]+|[ \t\n\r\f]+$", "")
+    return F.regexp_replace(_col(text), r"^[ \t\n\r\f]+|[ \t\n\r\f]+\z", "")

@@ -2,9 +2,7 @@
 
 * `vocabulary_sizes`: theta sketches per side, merged map-side; the union
   and intersection estimates come from set operations on the sketches.
-* `heavy_hitters`: Misra-Gries summaries per task, merged by key; each
-  task ships at most ``k`` rows whatever its vocabulary, and an estimate
-  is never above the true count nor more than ``N / (k + 1)`` below it.
+* `heavy_hitters`: keys above a share of all rows, counted exactly.
 * `hashed_difference`: A minus B on 64-bit token hashes; B ships only
   hashes, and a hash collision can only drop a token, never admit one
   that occurs in B.
@@ -12,9 +10,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,53 +37,18 @@ def vocabulary_sizes(tagged: DataFrame, labels: tuple[str, str] = ("A", "B"), lg
     )
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[k]
-    kept = ordered.iloc[:k] - cut
-    return kept[kept > 0]
-
-
-def heavy_hitters(tokens: DataFrame, share: float, k: int = 20000, column: str = "token") -> DataFrame:
-    """Keys holding at least ``share`` of all rows, with an estimated count: ``token, est_cnt``.
+def heavy_hitters(tokens: DataFrame, share: float, column: str = "token") -> DataFrame:
+    """Keys holding at least ``share`` of all rows, with their count: ``token, est_cnt``.
 
-    Each task counts its keys and reduces them to a Misra-Gries summary of
-    ``k`` counters; summaries are summed per key.  With ``N`` rows in total
-    an estimate is at most ``N / (k + 1)`` below the true count, so the
-    cut at ``share - N / (2 (k + 1))``, i.e. half the error under the share,
-    keeps every key at or above ``share`` and drops every key below
-    ``share - N / (k + 1)``.
+    The count is exact: map-side aggregation leaves one row per task and
+    key, which costs less than any summary kept in Python.  The counts are
+    stored once, for the total and for the cut.
     """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: pd.Series | None = None
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            vc = pdf[column].value_counts()
-            total = vc if total is None else total.add(vc, fill_value=0)
-            if len(total) > 8 * k:
-                total = _misra_gries(total, k)
-        if total is None:
-            return
-        summary = _misra_gries(total, k)
-        yield pd.DataFrame({column: summary.index.astype(object), "est": summary.values.astype("int64"), "n": 0})
-        yield pd.DataFrame({column: [None], "est": [0], "n": [rows]})
-
-    parts = tokens.select(column).mapInPandas(summarize, f"{column} string, est long, n long")
-    summed = parts.groupBy(column).agg(F.sum("est").alias("est"), F.sum("n").alias("n"))
-    # The merged summaries are read twice (the row total, then the cut), so they are stored once.
-    at = fresh_location(tokens.sparkSession, "heavy-hitter-summaries")
-    summed.write.parquet(at)
-    merged = tokens.sparkSession.read.parquet(at)
-    total = merged.where(F.col(column).isNull()).select("n").first()
-    rows = total.n if total is not None else 0
-    floor = rows * (share - 1.0 / (2 * (k + 1)))
-    return merged.where(F.col(column).isNotNull() & (F.col("est") >= F.lit(floor))).select(
-        column, F.col("est").cast("double").alias("est_cnt")
-    )
+    at = fresh_location(tokens.sparkSession, "token-counts")
+    tokens.groupBy(column).agg(F.count(F.lit(1)).alias("n")).write.parquet(at)
+    counts = tokens.sparkSession.read.parquet(at)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return counts.where(F.col("n") >= F.lit(total * share)).select(column, F.col("n").cast("double").alias("est_cnt"))
 
 
 def hashed_difference(tagged: DataFrame, labels: tuple[str, str] = ("A", "B")) -> DataFrame:

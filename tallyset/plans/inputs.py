@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyset.operators.tokenize import SIDE, tokenize
-from tallyset.sources.tables import spread, text_lines
+from tallyset.sources.tables import table_path, text_lines
 
 # DuckDB statement prefix that states the same tokenization over ``text_lines``:
 # a leading U+FEFF is dropped on the first line of a file, then tokens are the
@@ -32,8 +32,8 @@ ab AS (SELECT token, collection AS side FROM tokens WHERE collection IN ('A', 'B
 
 
 def lines_of(spark: SparkSession, folder: str, collections: Sequence[str] | None = None) -> DataFrame:
-    """Rows of ``text_lines`` (optionally some collections), spread over enough tasks to tokenize in parallel."""
-    return spread(text_lines(spark, folder, collections), "line_id")
+    """Rows of ``text_lines`` (optionally some collections)."""
+    return text_lines(spark, folder, collections)
 
 
 def tagged_tokens(
@@ -54,9 +54,5 @@ def side_tokens(spark: SparkSession, folder: str, collections: Sequence[str] = (
 
 
 def line_input_locations(spark: SparkSession, folder: str) -> list[str]:
-    """Files behind ``text_lines``: a result location must not overlap them."""
-    return text_lines(spark, folder).inputFiles()
-
-
-def keep_only(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(n) for n in names])
+    """Where ``text_lines`` lies: a result location must not overlap it."""
+    return [table_path(folder, "text_lines")]

@@ -12,6 +12,7 @@ directory of them, per side).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from tallyset.plans.inputs import TOKENS_SQL, line_input_locations, side_tokens
 from tallyset.session import fresh_location
 from tallyset.sources.text_files import (
     check_output_location,
+    input_locations,
     keys_where_value,
     read_key_values,
     read_lines,
@@ -78,8 +80,8 @@ def staged_difference(
     """
     spark = tagged.sparkSession
     ins = list(inputs)
-    check_output_location(stage_path, ins + tagged.inputFiles())
-    check_output_location(output, ins + tagged.inputFiles() + [stage_path])
+    check_output_location(stage_path, ins + input_locations(tagged))
+    check_output_location(output, ins + input_locations(tagged) + [stage_path])
     write_key_values(exclusion_marker(tagged, ["token"]), stage_path, "marker", num_shards, inputs=ins)
     keep = keys_where_value(read_key_values(spark, stage_path), "val", "0")
     write_keys(keep, output, num_shards, inputs=ins)
@@ -123,25 +125,32 @@ def run_staged_difference(
 # --- jobs over the text_lines table -------------------------------------------------
 
 
-def token_union_counts(spark: SparkSession, folder: str, num_shards: int | None = None) -> DataFrame:
-    """Union program over collections A and B of ``text_lines``: ``token, cnt``."""
-    out = fresh_location(spark, "union")
+def token_union_counts(
+    spark: SparkSession, folder: str, num_shards: int | None = None, output: str | None = None
+) -> DataFrame:
+    """Union program over collections A and B of ``text_lines``: ``token, cnt``.
+
+    Replaces what is at ``output``; without one the result gets a new location.
+    """
+    out = output or fresh_location(spark, "union")
     write_union(side_tokens(spark, folder), out, num_shards, inputs=line_input_locations(spark, folder))
     return read_counts(spark, out)
 
 
-def token_intersection(spark: SparkSession, folder: str, num_shards: int | None = None) -> DataFrame:
-    """Intersection program over collections A and B: ``token``."""
-    out = fresh_location(spark, "intersection")
+def token_intersection(
+    spark: SparkSession, folder: str, num_shards: int | None = None, output: str | None = None
+) -> DataFrame:
+    """Intersection program over collections A and B: ``token``, replacing what is at ``output``."""
+    out = output or fresh_location(spark, "intersection")
     write_intersection(side_tokens(spark, folder), out, num_shards, inputs=line_input_locations(spark, folder))
     return read_keys(spark, out)
 
 
 def token_difference(
-    spark: SparkSession, folder: str, left: str = "A", right: str = "B", num_shards: int | None = None
+    spark: SparkSession, folder: str, left: str = "A", right: str = "B", num_shards: int | None = None, output: str | None = None
 ) -> DataFrame:
-    """Difference program: distinct tokens of collection ``left`` never found in ``right``."""
-    out = fresh_location(spark, "difference")
+    """Difference program: distinct tokens of ``left`` never found in ``right``, replacing what is at ``output``."""
+    out = output or fresh_location(spark, "difference")
     tagged = side_tokens(spark, folder, (left, right))
     write_keys(
         difference_tagged(tagged, SIDE, (left, right)), out, num_shards, inputs=line_input_locations(spark, folder)
@@ -149,10 +158,12 @@ def token_difference(
     return read_keys(spark, out)
 
 
-def staged_token_difference(spark: SparkSession, folder: str, num_shards: int | None = None) -> DataFrame:
-    """Chained difference program over A and B; the marker stage is kept beside the result."""
-    stage = fresh_location(spark, "marker-stage")
-    out = fresh_location(spark, "staged-difference")
+def staged_token_difference(
+    spark: SparkSession, folder: str, num_shards: int | None = None, stage_path: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Chained difference program over A and B; the marker table stays at ``stage_path``."""
+    stage = stage_path or fresh_location(spark, "marker-stage")
+    out = output or fresh_location(spark, "staged-difference")
     return staged_difference(side_tokens(spark, folder), stage, out, num_shards, line_input_locations(spark, folder))
 
 
@@ -177,16 +188,10 @@ def write_union_lines(spark: SparkSession, folder: str, num_shards: int | None =
 
 
 def write_intersection_lines(spark: SparkSession, folder: str, num_shards: int | None = None) -> DataFrame:
-    """The intersection sink's lines (``token<TAB>``) after it replaced an older result at the same place.
-
-    The location first receives the union result in more shards; the
-    intersection then overwrites it, and no file of the first write may
-    remain.
-    """
+    """The exact text lines the intersection sink writes (``token<TAB>``), read back as ``line``."""
     out = fresh_location(spark, "intersection-lines")
     tagged = side_tokens(spark, folder)
     inputs = line_input_locations(spark, folder)
-    write_union(tagged, out, 12, inputs=inputs)
     write_intersection(tagged, out, num_shards, inputs=inputs)
     return _raw_lines(spark, out)
 
@@ -215,13 +220,17 @@ CHAINED_DIFFERENCE_SQL = TOKENS_SQL + (
 )
 
 
-def _committed_steps(spark: SparkSession, chain: str) -> dict[int, str]:
+def _committed_steps(spark: SparkSession, chain: str, collections: tuple[str, ...]) -> dict[int, str]:
+    """Paths of the steps that a chain has stored; they must have begun with the same collections."""
     try:
         log = spark.read.parquet(f"{chain}/_steps").collect()
-    except Exception as err:  # no step has committed yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+    except AnalysisException as err:  # no step has committed yet
+        if err.getCondition() == "PATH_NOT_FOUND":
             return {}
         raise
+    for row in log:
+        if row.collections != list(collections[: row.step + 2]):
+            raise ValueError(f"the chain at {chain!r} holds steps of other collections: {row.collections}")
     return {row.step: row.path for row in log}
 
 
@@ -231,7 +240,6 @@ def chained_difference(
     collections: tuple[str, ...] = ("A", "B", "C"),
     chain: str | None = None,
     output: str | None = None,
-    stop_after: int | None = None,
 ) -> DataFrame:
     """First collection minus each later one, one stored step per subtraction.
 
@@ -240,20 +248,18 @@ def chained_difference(
     what survives as ``token<TAB>`` lines.  A step counts as done only once
     its entry in the chain's step log is written, after its files
     committed; a rerun with the same ``chain`` skips done steps and never
-    reads the files of a step that stopped.  ``stop_after`` ends the run
-    after that many steps, leaving the chain to be resumed.
+    reads the files of a step that stopped.  A finished chain can be taken
+    further with more collections, but not reused for different ones.
     """
     if len(collections) < 2:
         raise ValueError("a chained difference needs at least two collections")
     chain = chain or fresh_location(spark, "chain")
     inputs = line_input_locations(spark, folder)
-    done = _committed_steps(spark, chain)
+    done = _committed_steps(spark, chain, tuple(collections))
     steps = len(collections) - 1
     for i in range(steps):
         if i in done:
             continue
-        if stop_after is not None and i >= stop_after:
-            return read_keys(spark, done[max(done)]) if done else spark.createDataFrame([], "token STRING")
         if i == 0:
             left = side_tokens(spark, folder, collections[:1]).select("token")
         else:
@@ -262,7 +268,8 @@ def chained_difference(
         survivors = difference_tagged(tag_sources(left, right))
         path = f"{chain}/step-{i}-{fresh_location(spark, 's').rsplit('-', 1)[-1]}"
         write_keys(survivors, path, inputs=inputs)
-        spark.createDataFrame([(i, path)], "step INT, path STRING").write.mode("append").parquet(f"{chain}/_steps")
+        record = spark.createDataFrame([(i, path, list(collections[: i + 2]))], "step INT, path STRING, collections ARRAY<STRING>")
+        record.write.mode("append").parquet(f"{chain}/_steps")
         done[i] = path
     final = read_keys(spark, done[steps - 1])
     out = output or fresh_location(spark, "chained-difference")

@@ -398,7 +398,7 @@ def collection_summary(spark: SparkSession, folder: str) -> DataFrame:
     from tallyset.functions.tokens import token_array
 
     lines = lines_of(spark, folder)
-    n = F.coalesce(F.size(token_array(line_text("value", "byte_offset"))), F.lit(0))
+    n = F.coalesce(F.array_size(token_array(line_text("value", "byte_offset"))), F.lit(0))
     per_line = lines.select("collection", "file_path", F.col("value").isNull().alias("is_null"), n.alias("n"))
     rows = per_line.groupBy("collection").agg(
         F.count(F.lit(1)).alias("row_count"),

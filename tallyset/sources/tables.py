@@ -20,25 +20,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
-    """Hash the rows on ``key`` over at least ``min_partitions`` tasks when the scan has fewer.
-
-    A file written as one row group is read by one task, which would then
-    tokenize it alone.  Large inputs already have many splits and are
-    returned untouched, so this adds no shuffle at scale.
-    """
-    spark = df.sparkSession
-    try:
-        want = min_partitions or spark.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:
-        # A Spark Connect session exposes no partition count; its scans are left as they are.
-        return df
-    if have >= want:
-        return df
-    return df.repartition(want, key)
-
-
 def text_lines(spark: SparkSession, folder: str, collections: Sequence[str] | None = None) -> DataFrame:
     """The ``text_lines`` table, optionally limited to some collections."""
     df = read_table(spark, folder, "text_lines")

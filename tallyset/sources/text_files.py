@@ -11,9 +11,8 @@ before reading it.
 
 from __future__ import annotations
 
-import os
+import posixpath
 from collections.abc import Iterable
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +36,10 @@ def read_key_values(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Scan an earlier result and split each line at tabs: ``token, val``.
 
     ``val`` is the second field as text, empty after a trailing tab and
-    NULL when the line has no tab; further fields are ignored.
+    NULL when the line has no tab; further fields are ignored.  Only a line
+    feed ends a line, so keys and values may hold a carriage return.
     """
-    return key_values(read_lines(spark, path))
+    return key_values(spark.read.text(path, lineSep="\n"))
 
 
 def key_values(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -62,12 +62,11 @@ def keys_where_value(df: DataFrame, column: str = "val", equals: str = "0", keys
 
 
 def _location(path: str) -> tuple[str, str, str]:
-    parsed = urlparse(path)
-    scheme = parsed.scheme or "file"
-    if scheme == "file":
-        local = parsed.path if parsed.scheme else path
-        return scheme, "", os.path.normpath(os.path.abspath(local))
-    return scheme, parsed.netloc, os.path.normpath(parsed.path or "/")
+    """Scheme, authority and absolute path as the path's own file system sees them."""
+    spark = SparkSession.getActiveSession()
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    uri = hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop).toUri()
+    return uri.getScheme() or "", uri.getAuthority() or "", posixpath.normpath(uri.getPath() or "/")
 
 
 def _at_or_under(inner: tuple[str, str, str], outer: tuple[str, str, str]) -> bool:
@@ -90,23 +89,22 @@ def check_output_location(output: str, inputs: Iterable[str]) -> None:
 
 
 def input_locations(*frames: DataFrame) -> list[str]:
-    """Files a set of DataFrames reads, as Spark lists them."""
+    """The files and folders that the DataFrames were told to read, not every file in them."""
     found: list[str] = []
     for df in frames:
-        found.extend(df.inputFiles())
+        leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+        for k in range(leaves.size()):
+            leaf = leaves.apply(k)
+            if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+                roots = leaf.relation().location().rootPaths()
+                found.extend(roots.apply(i).toString() for i in range(roots.size()))
     return found
 
 
-def write_lines(df: DataFrame, path: str, column: str = "line", inputs: Iterable[str] = ()) -> None:
-    """Write one column of text lines, replacing whatever is at ``path``."""
-    check_output_location(path, list(inputs) + input_locations(df))
-    df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
-
-
 def _text_key(col: str) -> F.Column:
     c = F.col(col)
-    bad = c.isNull() | c.contains(TAB) | c.contains("\n") | c.contains("\r")
-    return F.when(bad, F.raise_error(F.lit(f"key column {col} holds NULL, tab or line break; write it as Parquet"))).otherwise(c)
+    bad = c.isNull() | c.contains(TAB) | c.contains("\n")
+    return F.when(bad, F.raise_error(F.lit(f"key column {col} holds NULL, tab or line feed; write it as Parquet"))).otherwise(c)
 
 
 def write_key_values(

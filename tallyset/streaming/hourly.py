@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
 
+from tallyset.functions.times import wall_clock
 from tallyset.operators.running import max_before
 from tallyset.operators.tokenize import tokenize
 from tallyset.streaming.common import read_log, write_batch
@@ -59,13 +60,13 @@ def row_watermarks(batch: DataFrame, start: dt.datetime | None) -> DataFrame:
     """
     marks = max_before(batch, "ingested_at", "written_at", "wm")
     if start is not None:
-        marks = marks.withColumn("wm", F.greatest(F.col("wm"), F.lit(start)))
+        marks = marks.withColumn("wm", F.greatest(F.col("wm"), wall_clock(start)))
     return batch.join(marks, "ingested_at")
 
 
 def window_counts(rows: DataFrame, allowed: dt.timedelta = ALLOWED) -> DataFrame:
     """Counts of the non-late rows per hour window, collection and token."""
-    start = F.date_trunc("hour", F.col("written_at"))
+    start = F.date_trunc("hour", F.col("written_at")).cast("timestamp_ntz")
     end = start + F.expr("INTERVAL 1 HOUR")
     late = F.col("wm").isNotNull() & (end <= F.col("wm") - F.lit(allowed))
     kept = rows.where(~late).withColumn("window_start", start)
@@ -97,9 +98,9 @@ def start_hourly_counts(
             old_edge = (start - ALLOWED) if start is not None else None
             new_edge = new_wm - ALLOWED
             # Bounds on window_start itself, so the filter reaches the Parquet scan.
-            closing = F.col("window_start") <= F.lit(new_edge - dt.timedelta(hours=1))
+            closing = F.col("window_start") <= wall_clock(new_edge - dt.timedelta(hours=1))
             if old_edge is not None:
-                closing = closing & (F.col("window_start") > F.lit(old_edge - dt.timedelta(hours=1)))
+                closing = closing & (F.col("window_start") > wall_clock(old_edge - dt.timedelta(hours=1)))
             done = read_log(spark, counts, COUNT_SCHEMA).where(F.col("batch_id") <= batch_id).where(closing)
             final = done.groupBy("window_start", "collection", "token").agg(F.sum("cnt").alias("cnt"))
             write_batch(final, emitted, batch_id)

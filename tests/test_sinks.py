@@ -5,9 +5,10 @@ import os
 import pytest
 
 from tallyset.operators.setops import union_counts
+from tallyset.operators.sketches import heavy_hitters
 from tallyset.operators.tokenize import tokenize
 from tallyset.plans.set_jobs import run_union
-from tallyset.sources.text_files import read_lines, write_key_values, write_keys
+from tallyset.sources.text_files import read_key_values, read_lines, write_key_values, write_keys
 
 from conftest import read_output_lines, write_bytes
 
@@ -61,3 +62,24 @@ def test_text_sink_refuses_keys_it_cannot_write(spark, workdir):
     df = spark.createDataFrame([("a\tb",)], "token STRING")
     with pytest.raises(Exception):
         write_keys(df, os.path.join(workdir, "out"))
+
+
+def test_writing_over_the_own_input_is_refused_without_naming_it(spark, workdir):
+    folder = os.path.join(workdir, "with space")
+    os.makedirs(folder)
+    source = write_bytes(folder, "a.txt", b"x y\n")
+    for target in (folder, f"file:{folder}"):
+        with pytest.raises(ValueError):
+            write_keys(tokenize(read_lines(spark, folder)), target)
+    assert open(source, "rb").read() == b"x y\n"
+
+
+def test_keys_with_carriage_return_come_back(spark, workdir):
+    out = os.path.join(workdir, "out")
+    write_keys(spark.createDataFrame([("a\rb",), ("c\r",)], "token STRING"), out, 1)
+    assert [r.token for r in read_key_values(spark, out).collect()] == ["a\rb", "c\r"]
+
+
+def test_heavy_tokens_just_above_the_share(spark):
+    rows = spark.range(250_000).selectExpr("concat('w', id) AS token").union(spark.range(251).selectExpr("'often' AS token"))
+    assert [tuple(r) for r in heavy_hitters(rows, 0.001).collect()] == [("often", 251.0)]

@@ -1,13 +1,19 @@
 """Stage handling: resuming, chained steps, merges and approximate answers on the shared tables."""
 
+import datetime as dt
 import os
 import re
+import time
 import unicodedata
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tallyset.functions.stage_fields import is_count_text
+from tallyset.functions.times import wall_clock
+from tallyset.functions.tokens import strip_delimiters
 from tallyset.plans import quality_jobs, set_jobs, sketch_jobs, stage_jobs
 
 
@@ -30,7 +36,7 @@ def test_resume_needs_a_committed_marker_run(spark, sf001, workdir):
 
 def test_chained_difference_resumes_after_a_stop(spark, sf001, workdir):
     chain = os.path.join(workdir, "chain")
-    set_jobs.chained_difference(spark, sf001, chain=chain, stop_after=1)
+    set_jobs.chained_difference(spark, sf001, ("A", "B"), chain=chain)
     assert sorted(os.listdir(chain))[0].startswith("_steps") or "_steps" in os.listdir(chain)
     # A step folder without a log entry, as a stopped step would leave, must be ignored.
     os.makedirs(os.path.join(chain, "step-1-stopped"))
@@ -40,12 +46,36 @@ def test_chained_difference_resumes_after_a_stop(spark, sf001, workdir):
     toks = list(_tokens(sf001, ("A", "B", "C")))
     exact = {t for c, t in toks if c == "A"} - {t for c, t in toks if c != "A"}
     assert resumed == whole == exact
+    with pytest.raises(ValueError):
+        set_jobs.chained_difference(spark, sf001, ("C", "A"), chain=chain)
 
 
-def test_merge_rerun_is_stable(spark, sf001):
-    first = sorted(map(tuple, stage_jobs.merge_counts_into_stage(spark, sf001).collect()))
-    again = sorted(map(tuple, stage_jobs.merge_counts_into_stage(spark, sf001).collect()))
-    assert first == again
+def test_second_merge_adds_nothing_twice(spark, sf001, workdir):
+    first = sorted(map(tuple, stage_jobs.merge_counts_into_stage(spark, sf001, store=workdir).collect()))
+    again = sorted(map(tuple, stage_jobs.merge_counts_into_stage(spark, sf001, store=workdir).collect()))
+    assert first == again and len(os.listdir(os.path.join(workdir, "quarantine"))) == 2
+
+
+def test_values_with_line_breaks_are_no_counts(spark):
+    # Deliberately malformed stage values.
+    rows = spark.createDataFrame([("12", True), ("12\r", False), ("12\n", False), ("012", False), ("0", True)], "val string, good boolean")
+    assert rows.where(is_count_text("val") != F.col("good")).count() == 0
+
+
+def test_only_outer_delimiters_are_stripped(spark):
+    rows = spark.createDataFrame([(" foo \u0085",), ("\tfoo bar \r\n",)], "text string")
+    assert [r[0] for r in rows.select(strip_delimiters("text")).collect()] == ["foo \u0085", "foo bar"]
+
+
+def test_time_literals_ignore_the_process_time_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        noon = spark.range(1).select(wall_clock(dt.datetime(2026, 3, 1, 12)).cast("string")).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert noon == "2026-03-01 12:00:00"
 
 
 def test_casefolded_counts_against_python(spark, data_dir):
