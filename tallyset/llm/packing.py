@@ -65,7 +65,8 @@ def pack_batches(
     """
     if max_length > token_budget:
         raise ValueError("the token budget must hold one sequence of the largest length")
-    counted = docs.select("doc_id", n_tokens.cast("long").alias("total")).where("total > 0")
+    # Written before the filter, which would otherwise count the tokens a second time.
+    counted = stored(docs.select("doc_id", n_tokens.cast("long").alias("total")), "lengths").where("total > 0")
     first = F.explode(F.sequence(F.lit(0).cast("long"), F.col("total") - 1, F.lit(max_length).cast("long")))
     sequences = counted.select("doc_id", "total", first.alias("first_token")).select(
         "doc_id",
