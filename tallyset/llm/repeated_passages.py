@@ -27,8 +27,8 @@ from tallyset.sources.tables import read_table
 LENGTH = 100
 GRAM = 32
 #: Bytes of stretches merged at a time, and sorted in one shard.
-MERGED = 2_000_000
-SHARD = 250_000
+MERGED = 400_000
+SHARD = 100_000
 #: Bytes of a long text that are looked at together.
 PART = 4_000_000
 FACTORS = [np.uint64(f) for f in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)]
@@ -68,8 +68,11 @@ def stretches(texts: list[bytes]) -> Iterator[tuple[int, int, int, int, int, boo
 
 
 def sort_suffixes(codes: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of ``codes``, read in a circle, in order of the ``depth`` codes from there on or more."""
-    rank, width = codes.astype(np.int64), 1
+    """Positions of ``codes`` (bytes), read in a circle, in order of the ``depth`` codes from there on or more."""
+    circle = np.resize(codes, len(codes) + 7).astype(np.uint64)
+    rank, width = np.zeros(len(codes), np.uint64), 8
+    for k in range(8):
+        rank = rank << np.uint64(8) | circle[k : k + len(codes)]
     while True:
         order = np.argsort(rank, kind="stable")
         new = np.zeros(len(codes), np.int64)
@@ -82,29 +85,35 @@ def sort_suffixes(codes: np.ndarray, depth: int) -> np.ndarray:
         width *= 2
 
 
-def merge_transforms(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave sorted suffixes of several texts, given only the code before each suffix.
+def merge_transforms(orders: list[np.ndarray], transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Interleave the sorted suffixes of several texts by the code before each suffix, their transform.
 
     Starts with the shards one after the other.  A stable sort of the interleave by the preceding codes
-    puts it in order of one more code, so after ``depth`` passes suffixes stand in order of their first
-    ``depth`` codes; no suffix is compared or sorted again.  Returns the shard of each place, and the
-    length of the prefix it shares with the place before (``depth`` where that is at least as long).
+    puts the suffixes that start one code earlier in order, so after ``depth`` passes all stand in order
+    of their first ``depth`` codes; none is compared or sorted again.  Returns where each place of the
+    interleave comes from, counted over all shards, and the length of the prefix it shares with the place
+    before it (``depth`` where that is at least as long).
     """
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
-    group = np.zeros(len(shard), np.int32)
-    common = np.full(len(shard), depth, np.int16)
-    common[:1] = 0
-    before = np.empty(len(shard), np.uint8)
-    for done in range(depth):
-        # Each shard's transform in the order of the interleave.
-        before[np.argsort(shard, kind="stable")] = np.concatenate(transforms)
-        order = np.argsort(before, kind="stable")
-        shard, group, code = shard[order], group[order], before[order]
-        new = (code[1:] != code[:-1]) | (group[1:] != group[:-1])
-        common[1:][new & (common[1:] == depth)] = done
+    before, earlier, start = np.concatenate(transforms), [], 0
+    for order in orders:
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(start, start + len(order), dtype=np.int32)
+        earlier.append(rank[order - 1])
+        start += len(order)
+    earlier = np.concatenate(earlier)
+    source = np.arange(len(before), dtype=np.int32)
+    group = np.zeros(len(before), np.int32)
+    # A border between two groups stays where it first shows up.
+    common = np.zeros(len(before), np.uint8)
+    for _ in range(depth):
+        code = before[source]
+        order = np.argsort(code, kind="stable")
+        source, group, code = earlier[source[order]], group[order], code[order]
+        same = (code[1:] == code[:-1]) & (group[1:] == group[:-1])
+        common[1:] += same
         group[0] = 0
-        np.cumsum(new, out=group[1:])
-    return shard, common
+        np.cumsum(~same, out=group[1:])
+    return source, common
 
 
 def earlier_windows(texts: list[bytes], position: np.ndarray) -> list[np.ndarray]:
@@ -119,19 +128,19 @@ def earlier_windows(texts: list[bytes], position: np.ndarray) -> list[np.ndarray
             size = 0
         shards[-1].append(i)
         size += len(text)
-    transforms, places = [], []
+    orders, transforms, places = [], [], []
     for members in shards:
         codes = np.frombuffer(b"".join(texts[i] for i in members), np.uint8)
         order = sort_suffixes(codes, LENGTH)
+        orders.append(order)
         transforms.append(codes[order - 1])
         sizes = np.array([len(texts[i]) for i in members])
         owner = np.repeat(members, sizes)
         offset = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         offset[offset > np.repeat(sizes, sizes) - LENGTH] = -1
         places.append(np.stack([owner[order], offset[order]]))
-    shard, common = merge_transforms(transforms, LENGTH)
-    merged = np.empty((2, len(shard)), np.int64)
-    merged[:, np.argsort(shard, kind="stable")] = np.concatenate(places, axis=1)
+    source, common = merge_transforms(orders, transforms, LENGTH)
+    merged = np.concatenate(places, axis=1)[:, source]
     interval = np.cumsum(common < LENGTH)
     whole = merged[1] >= 0
     (owner, offset), interval = merged[:, whole], interval[whole]
