@@ -100,11 +100,14 @@ def tree_links(a: CoverTree, b: CoverTree, cosine: float) -> tuple[np.ndarray, n
     counts = [[np.zeros(len(c)) for c in t.centre] for t in (a, b)]
     whole = [[np.full(len(c), -1) for c in t.centre] for t in (a, b)]
     stack = []
-    for k in range(0, len(a.centre[0]), max(1, PAIRS // len(b.centre[0]))):
-        i = np.arange(k, min(k + max(1, PAIRS // len(b.centre[0])), len(a.centre[0])))
-        apart = np.sqrt(np.maximum(2 - 2 * a.x[a.centre[0][i]] @ b.x[b.centre[0]].T, 0))
-        near = np.nonzero(apart <= a.radius[0][i][:, None] + b.radius[0] + reach + 1e-7)
-        stack.append((0, i[near[0]], near[1]))
+    top_a, top_b = a.x[a.centre[0]].astype(np.float32), b.x[b.centre[0]].astype(np.float32)
+    wide_a, wide_b = (t.radius[0].astype(np.float32) for t in (a, b))
+    strip = max(1, PAIRS // len(top_b))
+    for k in range(0, len(top_a), strip):
+        # Single precision is enough to drop pairs, with some room for rounding.
+        bound = wide_a[k : k + strip, None] + (wide_b + np.float32(reach + 1e-4))
+        near = np.nonzero(top_a[k : k + strip] @ top_b.T >= 1 - bound * bound / 2)
+        stack.append((0, near[0] + k, near[1]))
     while stack:
         level, i, j = stack.pop()
         if len(i) > PAIRS:
