@@ -26,4 +26,4 @@ def test_one_exchange_no_broadcast_no_udf(spark, sf001, op):
 def test_scan_prunes_columns_and_pushes_the_collection_filter(spark, sf001):
     plan = _plan(union_counts_tagged(side_tokens(spark, sf001)))
     assert "PushedFilters: [In(collection, [A,B])]" in plan
-    assert "ReadSchema: struct<line_id:bigint,collection:string,byte_offset:bigint,value:string>" in plan
+    assert "ReadSchema: struct<collection:string,byte_offset:bigint,value:string>" in plan
