@@ -63,7 +63,7 @@ def write_token_ids(docs: DataFrame, location: str, spec: str, end_id: int = 0)
     schema = pa.schema(
         [("part", pa.int32()), ("block", pa.int64()), ("offset", pa.int64()), ("n_ids", pa.int64()), ("bits", pa.int32()),
          ("keys", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("packed", pa.binary())]
-    )
+    )
     names = schema.names
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

@@ -40,7 +40,7 @@ TEXTS = [
     "Mr John Smith wrote to a.b@mail7.example.com. Smith called +1 (017) 555-7713, card 4111 1111 1111 1111.",
     "Frau Anna Müller, 10.0.0.1, token 04dbebab91ab85687d33eeaaf9ac699e1188f962, 123-45-6789, a.b@mail7.example.com",
     "Господин Иван Петров и Иван.", "clean 12 text, version 3.4 @ home", "", None, "10.0.0.1",
-]
+]
 
 
 def test_surrogates_keep_form_and_identity(spark):

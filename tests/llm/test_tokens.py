@@ -22,7 +22,7 @@ from tallyset.llm.token_files import pack, read_documents, read_token_range, unp
 ODD = [
     "", "a", "  a  b\n\n c  ", " ' 's 'still we'll they're I'd'x ''s 'l 'r", "<|endoftext|>x <|endoftext|><|endoftext|>\n",
     "日本語 text １２３ ½ Ᲊ é 😀😀  x\x1c\x1d y\u0085 z　", "a" * 3000, " " * 500, "\n" * 90 + "x", "don't'S 'T 'll\u0085'm\r\n\t'd ",
-]
+]
 
 
 def _texts(n=400):
