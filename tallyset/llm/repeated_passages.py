@@ -26,9 +26,11 @@ from tallyset.sources.tables import read_table
 
 LENGTH = 100
 GRAM = 32
-#: Bytes of stretches merged at a time, and sorted in one shard.
-MERGED = 400_000
-SHARD = 100_000
+#: Windows merged at a time at least, and bytes sorted in one shard.
+MERGED = 12_000
+SHARD = 12_000
+#: Bytes that a merge reads as one letter; a divisor of ``LENGTH``.
+LETTER = 5
 #: Bytes of a long text that are looked at together.
 PART = 4_000_000
 FACTORS = [np.uint64(f) for f in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)]
@@ -85,32 +87,49 @@ def sort_suffixes(codes: np.ndarray, depth: int) -> np.ndarray:
         width *= 2
 
 
+def transform(codes: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The letter of ``LETTER`` codes before each suffix, in the order of the suffixes."""
+    letters = np.zeros(len(codes), np.uint64)
+    for k in range(LETTER, 0, -1):
+        letters = letters << np.uint64(8) | np.roll(codes, k)
+    return letters[order]
+
+
+def _stable_order(numbers: np.ndarray) -> np.ndarray:
+    """``argsort`` by radix, which numpy has for 16 bits at a time."""
+    order = np.argsort(numbers.astype(np.uint16), kind="stable")
+    if numbers.max(initial=0) >> 16:
+        order = order[np.argsort((numbers[order] >> 16).astype(np.uint16), kind="stable")]
+    return order
+
+
 def merge_transforms(orders: list[np.ndarray], transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave the sorted suffixes of several texts by the code before each suffix, their transform.
+    """Interleave the sorted suffixes of several texts by the letter before each suffix, their transform.
 
-    Starts with the shards one after the other.  A stable sort of the interleave by the preceding codes
-    puts the suffixes that start one code earlier in order, so after ``depth`` passes all stand in order
+    Starts with the shards one after the other.  A stable sort of the interleave by the preceding letters
+    puts the suffixes that start one letter earlier in order, so after enough passes all stand in order
     of their first ``depth`` codes; none is compared or sorted again.  Returns where each place of the
     interleave comes from, counted over all shards, and the length of the prefix it shares with the place
-    before it (``depth`` where that is at least as long).
+    before it, in whole letters (``depth`` where that is at least as long).
     """
-    before, earlier, start = np.concatenate(transforms), [], 0
+    before = np.unique(np.concatenate(transforms), return_inverse=True)[1].astype(np.int32)
+    earlier, start = [], 0
     for order in orders:
         rank = np.empty(len(order), np.int32)
         rank[order] = np.arange(start, start + len(order), dtype=np.int32)
-        earlier.append(rank[order - 1])
+        earlier.append(rank[order - LETTER])
         start += len(order)
     earlier = np.concatenate(earlier)
     source = np.arange(len(before), dtype=np.int32)
     group = np.zeros(len(before), np.int32)
     # A border between two groups stays where it first shows up.
     common = np.zeros(len(before), np.uint8)
-    for _ in range(depth):
+    for _ in range(depth // LETTER):
         code = before[source]
-        order = np.argsort(code, kind="stable")
+        order = _stable_order(code)
         source, group, code = earlier[source[order]], group[order], code[order]
         same = (code[1:] == code[:-1]) & (group[1:] == group[:-1])
-        common[1:] += same
+        common[1:] += same * np.uint8(LETTER)
         group[0] = 0
         np.cumsum(~same, out=group[1:])
     return source, common
@@ -133,7 +152,7 @@ def earlier_windows(texts: list[bytes], position: np.ndarray) -> list[np.ndarray
         codes = np.frombuffer(b"".join(texts[i] for i in members), np.uint8)
         order = sort_suffixes(codes, LENGTH)
         orders.append(order)
-        transforms.append(codes[order - 1])
+        transforms.append(transform(codes, order))
         sizes = np.array([len(texts[i]) for i in members])
         owner = np.repeat(members, sizes)
         offset = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -219,7 +238,7 @@ def _take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _complete(batches, MERGED // 4):
+    for rows in _complete(batches, MERGED):
         document = rows.groupby([ID, HASH]).ngroup().to_numpy().astype(np.int64)
         late = earlier_windows(rows["bytes"].tolist(), (document << 40) + rows.start.to_numpy())
         found = [(i, h, s + a, n) for i, h, s, w in zip(rows[ID], rows[HASH], rows.start, late, strict=True) for a, n in _runs(w)]
