@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,8 +31,9 @@ REJECT = 0.5
 WORD = re.compile(r"[^\W_]+")
 
 
-def words_of(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+def words_of(text: str) -> Iterator[str]:
+    """The words one by one: a very long text has more of them than a task should hold."""
+    return map(re.Match.group, WORD.finditer(text.lower()))
 
 
 @dataclass(frozen=True)
