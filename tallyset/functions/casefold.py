@@ -28,18 +28,6 @@ def _norm_series(tokens: pd.Series) -> pd.Series:
     return tokens.map(_norm_one, na_action="ignore")
 
 
-_ASCII_ONLY = r"^[\x00-\x7F]*$"
-
-
 def with_norm(df: DataFrame, token: str = "token", out: str = "norm") -> DataFrame:
-    """Add column ``out`` = norm(``token``).
-
-    Pure-ASCII tokens are folded by Spark's own ``lower`` and never leave
-    the JVM; only the other rows are sent through the pandas UDF.  Spark
-    evaluates a Python UDF on every row of its input, so the split has to
-    happen on rows, not inside a ``when``.
-    """
-    is_ascii = F.col(token).rlike(_ASCII_ONLY)
-    plain = df.where(is_ascii).withColumn(out, F.lower(F.col(token)))
-    other = df.where(~is_ascii | F.col(token).isNull()).withColumn(out, _norm_series(F.col(token)))
-    return plain.unionByName(other)
+    """Add column ``out`` = norm(``token``), in one pass over ``df``."""
+    return df.withColumn(out, _norm_series(F.col(token)))

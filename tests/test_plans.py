@@ -3,6 +3,7 @@
 import pytest
 
 from tallyset.plans.inputs import side_tokens
+from tallyset.plans.quality_jobs import casefolded_union_counts
 from tallyset.operators.setops import counts_tagged, difference_tagged, intersection_tagged, union_counts_tagged
 
 
@@ -27,3 +28,7 @@ def test_scan_prunes_columns_and_pushes_the_collection_filter(spark, sf001):
     plan = _plan(union_counts_tagged(side_tokens(spark, sf001)))
     assert "PushedFilters: [In(collection, [A,B])]" in plan
     assert "ReadSchema: struct<collection:string,byte_offset:bigint,value:string>" in plan
+
+
+def test_case_folding_scans_the_lines_once(spark, sf001):
+    assert _plan(casefolded_union_counts(spark, sf001)).count("FileScan parquet") == 1
