@@ -19,12 +19,14 @@ from tallyset.llm.common import connected_components, stored
 from tallyset.sources.tables import read_table
 
 COSINE = 0.9
-RADII = [1.0, 0.5, 0.25, 0.125, 0.0625]
+#: Covering radii of the levels. Nodes much wider than the distance of linked vectors would rule out no partner.
+RADII = [0.5, 0.25, 0.125, 0.0625]
 #: Vectors in a block, and cells that the blocks are cut from at most.
 BLOCK = 4096
 CELLS = 1024
-#: Node pairs worked on at a time.
+#: Node pairs worked on at a time, and pairs of top nodes that are only multiplied.
 PAIRS = 200_000
+PRODUCTS = 1_000_000
 
 
 def unit(vectors: list) -> np.ndarray:
@@ -45,10 +47,11 @@ def cover_levels(x: np.ndarray) -> np.ndarray:
         for k in range(0, n, 512):
             chunk = order[k : k + 512]
             chunk = chunk[owner[chunk] < 0]
-            near = x[chunk] @ x.T >= 1 - radius**2 / 2
-            for centre, covered in zip(chunk.tolist(), near, strict=True):
+            near = np.flatnonzero(x[chunk] @ x.T >= 1 - radius**2 / 2)
+            covered = np.split(near % n, np.searchsorted(near, n * np.arange(1, len(chunk)))) if len(chunk) else []
+            for centre, members in zip(chunk.tolist(), covered, strict=True):
                 if owner[centre] < 0:
-                    owner[covered & (owner < 0)] = centre
+                    owner[members[owner[members] < 0]] = centre
                     owner[centre] = centre
         owners.append(owner)
         first = np.unique(owner)
@@ -101,13 +104,17 @@ def tree_links(a: CoverTree, b: CoverTree, cosine: float) -> tuple[np.ndarray, n
     whole = [[np.full(len(c), -1) for c in t.centre] for t in (a, b)]
     stack = []
     top_a, top_b = a.x[a.centre[0]].astype(np.float32), b.x[b.centre[0]].astype(np.float32)
-    wide_a, wide_b = (t.radius[0].astype(np.float32) for t in (a, b))
-    strip = max(1, PAIRS // len(top_b))
-    for k in range(0, len(top_a), strip):
-        # Single precision is enough to drop pairs, with some room for rounding.
-        bound = wide_a[k : k + strip, None] + (wide_b + np.float32(reach + 1e-4))
-        near = np.nonzero(top_a[k : k + strip] @ top_b.T >= 1 - bound * bound / 2)
-        stack.append((0, near[0] + k, near[1]))
+    # Nodes of ``b`` of about the same radius share one bound, so each product is compared just once.
+    # Single precision is enough to drop pairs, with some room for rounding; the others are tested again.
+    sizes = np.ceil(b.radius[0] * 8)
+    for size in np.unique(sizes):
+        alike = np.flatnonzero(sizes == size)
+        bound = a.radius[0] + size / 8 + reach + 1e-4
+        least, others = (1 - bound * bound / 2).astype(np.float32)[:, None], top_b[alike].T
+        strip = max(1, PRODUCTS // len(alike))
+        for k in range(0, len(top_a), strip):
+            near = np.flatnonzero(top_a[k : k + strip] @ others >= least[k : k + strip])
+            stack.append((0, near // len(alike) + k, alike[near % len(alike)]))
     while stack:
         level, i, j = stack.pop()
         if len(i) > PAIRS:
