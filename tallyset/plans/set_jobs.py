@@ -12,12 +12,15 @@ directory of them, per side).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyset.operators.aggregates import exclusion_marker
-from tallyset.operators.setops import difference_tagged, intersection_tagged, union_counts_tagged
+from tallyset.operators.expressions import Expression, evaluate, labels_in
+from tallyset.operators.setops import counts_tagged, difference_tagged, intersection_tagged, union_counts_tagged
 from tallyset.operators.tokenize import SIDE, tag_sources, tokenize
 from tallyset.plans.inputs import TOKENS_SQL, line_input_locations, side_tokens
 from tallyset.session import fresh_location
@@ -275,3 +278,60 @@ def chained_difference(
     out = output or fresh_location(spark, "chained-difference")
     write_keys(final, out, inputs=inputs + [chain])
     return read_keys(spark, out)
+
+
+# --- several operations in one job ---------------------------------------------------------
+
+SET_EXPRESSION_TOKENS_SQL = TOKENS_SQL + """
+SELECT token FROM tokens WHERE collection IN ('A', 'B')
+EXCEPT (SELECT token FROM tokens WHERE collection = 'B' INTERSECT SELECT token FROM tokens WHERE collection = 'C')
+"""
+
+
+def set_expression_tokens(
+    spark: SparkSession,
+    folder: str,
+    expression: Expression = ("difference", ("union", "A", "B"), ("intersection", "B", "C")),
+) -> DataFrame:
+    """Distinct tokens in the value of a nested set expression over collections (see `tallyset.operators.expressions`)."""
+    return evaluate(side_tokens(spark, folder, labels_in(expression)), expression)
+
+
+PUBLISH_SET_RESULTS_SQL = TOKENS_SQL + """,
+c AS (SELECT token, count(*) AS n, bool_or(side = 'A') AS a, bool_or(side = 'B') AS b FROM ab GROUP BY token)
+SELECT 'union' AS result, concat(token, chr(9), n) AS line FROM c
+UNION ALL SELECT 'intersection', concat(token, chr(9)) FROM c WHERE a AND b
+UNION ALL SELECT 'difference', concat(token, chr(9)) FROM c WHERE NOT b
+UNION ALL SELECT 'markers', concat(token, chr(9), CASE WHEN b THEN '-1' ELSE '0' END) FROM c
+"""
+PUBLISHED = ("union", "intersection", "difference", "markers")
+
+
+def publish_set_results(
+    spark: SparkSession, folder: str, outputs: dict[str, str] | None = None, num_shards: int | None = None
+) -> DataFrame:
+    """Run all set programs over A and B and write each result to the location given for it in ``outputs``.
+
+    ``outputs`` has a location for each of `PUBLISHED`; without it they get new ones.  Locations that
+    overlap the input or each other are refused before anything is replaced.  The text is split and
+    counted once; the four results come from the stored counts.  Returns the written lines: ``result, line``.
+    """
+    outputs = outputs or {name: fresh_location(spark, f"published-{name}") for name in PUBLISHED}
+    if set(outputs) != set(PUBLISHED):
+        raise ValueError(f"outputs must name exactly {', '.join(PUBLISHED)}")
+    taken = line_input_locations(spark, folder)
+    for location in outputs.values():
+        check_output_location(location, taken)
+        taken.append(location)
+    stored = fresh_location(spark, "side-counts")
+    for location in outputs.values():
+        check_output_location(location, [stored])
+    counts_tagged(side_tokens(spark, folder)).write.parquet(stored)
+    counts = spark.read.parquet(stored)
+    write_key_values(counts.withColumn("cnt", F.col("a_cnt") + F.col("b_cnt")), outputs["union"], "cnt", num_shards)
+    write_keys(counts.where("a_cnt > 0 AND b_cnt > 0"), outputs["intersection"], num_shards)
+    write_keys(counts.where("b_cnt = 0"), outputs["difference"], num_shards)
+    marker = F.when(F.col("b_cnt") > 0, "-1").otherwise("0")
+    write_key_values(counts.withColumn("marker", marker), outputs["markers"], "marker", num_shards)
+    lines = [_raw_lines(spark, outputs[name]).select(F.lit(name).alias("result"), "line") for name in PUBLISHED]
+    return reduce(DataFrame.unionAll, lines)

@@ -22,7 +22,9 @@ from tallyset.operators.setops import (
     union_counts_tagged,
 )
 from tallyset.operators.tokenize import SIDE
-from tallyset.sources.tables import tuples
+from tallyset.session import fresh_location
+from tallyset.sources.tables import table_path, tuples
+from tallyset.sources.text_files import check_output_location
 
 KEYS = ["k1", "k2", "k3"]
 
@@ -111,3 +113,26 @@ def tuple_changed_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
     changed = per_id.where("has_a AND has_b AND (only_a > 0 OR only_b > 0)")
     return changed.select("k1", "only_a", "only_b")
+
+
+TUPLE_UPSERT_SQL = _ROWS_SQL + """
+SELECT k1, k2, k3, count(*) AS cnt FROM t
+WHERE side = 'B' OR k1 IS NULL OR k1 NOT IN (SELECT k1 FROM t WHERE side = 'B' AND k1 IS NOT NULL)
+GROUP BY k1, k2, k3
+"""
+
+
+def tuple_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """A brought up to date with B: B's rows replace all A rows of their record id, and new ids are added.
+
+    The updated relation is written to ``output`` with its repeated rows, replacing what is there.
+    Returns its distinct rows with their copies: ``k1, k2, k3, cnt``.  A NULL id replaces nothing.
+    """
+    out = output or fresh_location(spark, "updated-tuples")
+    check_output_location(out, [table_path(folder, "tuples")])
+    rows = tagged_rows(spark, folder)
+    new = rows.where(F.col(SIDE) == "B")
+    replaced = new.where("k1 IS NOT NULL").select("k1").distinct()
+    kept = rows.where(F.col(SIDE) == "A").join(replaced, "k1", "left_anti")
+    new.unionByName(kept).select(*KEYS).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("cnt"))
