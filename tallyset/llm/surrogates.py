@@ -24,7 +24,7 @@ KEY = "tallyset"
 
 #: Pattern of each kind, tried in this order where several could start.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+    "email": r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@[\p{L}\p{M}\p{N}-]++(?:\.[\p{L}\p{M}\p{N}-]++)+",
     "token": r"(?<![\p{L}\p{N}])(?=[A-Fa-f]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}])",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)",
     "card": r"(?<![\d.+-])\d(?:[ -]?\d){12,18}(?![\d])",
@@ -61,6 +61,35 @@ ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUV
              "абвгдежзиклмнопрстуфхцчшэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ"]
 
 
+def _letters(first: int, last: int) -> str:
+    return "".join(map(chr, range(first, last + 1)))
+
+
+#: What replaces the letters and digits outside ``ALPHABETS``, by the first pattern that they match.
+OTHER_ALPHABETS = {
+    r"\p{N}": ALPHABETS[0],
+    r"[\p{IsCyrillic}&&\p{Lu}]": ALPHABETS[4],
+    r"\p{IsCyrillic}": ALPHABETS[3],
+    r"[\p{IsGreek}&&\p{Lu}]": ALPHABETS[6],
+    r"\p{IsGreek}": ALPHABETS[5],
+    r"[\p{IsArmenian}&&\p{Lu}]": _letters(0x531, 0x556),
+    r"\p{IsArmenian}": _letters(0x561, 0x586),
+    r"\p{IsHebrew}": _letters(0x5D0, 0x5EA),
+    r"\p{IsArabic}": _letters(0x628, 0x63A),
+    r"\p{IsDevanagari}": _letters(0x915, 0x939),
+    r"\p{IsThai}": _letters(0xE01, 0xE2E),
+    r"\p{IsGeorgian}": _letters(0x10D0, 0x10F0),
+    r"\p{IsHiragana}": _letters(0x3042, 0x3062),
+    r"\p{IsKatakana}": _letters(0x30A2, 0x30C2),
+    r"\p{IsHan}": _letters(0x4E00, 0x4FFF),
+    r"\p{IsHangul}": _letters(0xAC00, 0xADFF),
+    r"\p{Lu}": ALPHABETS[2],
+    r"\p{L}": ALPHABETS[1],
+}
+#: Draws after which surrogates get longer: there may be more values of a form than it has surrogates.
+DRAWS = 3
+
+
 def _people(text: Column) -> Column:
     """``kind`` and ``value`` of each part of the names that follow a title."""
 
@@ -104,7 +133,7 @@ def _draw(stream: Column, place: Column, choices: Column | int) -> Column:
 
 
 def _alike(value: Column, stream: Column, hexadecimal: bool = False) -> Column:
-    """``value`` with each letter or digit replaced by one of its own alphabet."""
+    """``value`` with each letter or digit replaced by one of its own alphabet, or a plain one where that is not listed."""
     alphabets = ["0123456789", "abcdef", "ABCDEF"] if hexadecimal else ALPHABETS
 
     def swap(place: Column) -> Column:
@@ -114,6 +143,10 @@ def _alike(value: Column, stream: Column, hexadecimal: bool = False) -> Column:
             new = F.substring(F.lit(letters), _draw(stream, place, len(letters)) + 1, F.lit(1))
             hit = F.position(char, F.lit(letters)) > 0
             swapped = F.when(hit, new) if swapped is None else swapped.when(hit, new)
+        if not hexadecimal:
+            swapped = swapped.when(~char.rlike(r"[\p{L}\p{N}]"), char)
+            for pattern, letters in OTHER_ALPHABETS.items():
+                swapped = swapped.when(char.rlike(pattern), F.substring(F.lit(letters), _draw(stream, place, len(letters)) + 1, F.lit(1)))
         return swapped.otherwise(char)
 
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), swap), "")
@@ -136,7 +169,9 @@ def _surrogate(key: str) -> Column:
     value, kind = F.col("value"), F.col("kind")
     seeded = lambda *parts: F.sha2(F.concat_ws("\n", F.lit(key), kind, F.col("attempt").cast("string"), *parts), 512)
     stream = seeded(value)
-    user, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    more = (F.col("attempt") / DRAWS).cast("int")
+    longer = lambda part, by: F.concat(part, F.repeat(by, more))
+    user, domain = longer(F.substring_index(value, "@", 1), F.lit("a")), F.substring_index(value, "@", -1)
     top = F.substring_index(domain, ".", -1)
     host = F.substring(domain, F.lit(1), F.length(domain) - F.length(top))
     # All addresses of a domain keep one domain.
@@ -144,7 +179,7 @@ def _surrogate(key: str) -> Column:
     email = F.concat(_alike(user, stream), F.lit("@"), _alike(host, domain_stream), top)
     octets = [(_draw(stream, F.lit(8 * k), 254) + 1).cast("string") for k in range(4)]
     code = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^", 0)
-    phone = F.concat(code, _alike(F.substring(value, F.length(code) + 1, F.length(value)), stream))
+    phone = F.concat(code, _alike(longer(F.substring(value, F.length(code) + 1, F.length(value)), F.lit("0")), stream))
     changed = F.concat(F.substring(value, 1, 1), _alike(F.substring(value, F.lit(2), F.length(value)), stream))
     digits = lambda number: F.regexp_replace(number, r"\D", "")
     body = F.substring(changed, F.lit(1), F.length(changed) - 1)
@@ -162,8 +197,8 @@ def _surrogate(key: str) -> Column:
         .when(kind == "phone", phone)
         .when(kind == "card", card)
         .when(kind == "ip", F.concat_ws(".", *octets))
-        .when(kind == "identity", _alike(value, stream))
-        .otherwise(F.coalesce(name, _alike(value, stream)))
+        .when(kind == "identity", _alike(longer(value, F.lit("0")), stream))
+        .otherwise(F.coalesce(name, _alike(longer(value, F.right(value, F.lit(1))), stream)))
     )
 
 

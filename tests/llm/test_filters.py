@@ -66,3 +66,13 @@ def test_no_two_values_share_a_surrogate(spark):
     table = surrogate_table(names)
     assert table.count() == table.select("surrogate").distinct().count() == 3000
     assert table.join(names.selectExpr("value AS surrogate"), "surrogate").count() == 0
+
+
+def test_every_script_gets_surrogates(spark):
+    # Made-up addresses and names.
+    values = ["用户@例子.com", "李雷@qq.com", "jürgen@bücher.de", "संपर्क@उदाहरण.com", "Արամ", "_@a.com", *(f"{c}@b.com" for c in "abcdefghijklmnopqrstuvwxyz")]
+    entities = spark.createDataFrame([("email" if "@" in v else "surname", v) for v in values], "kind string, value string")
+    new = {r.value: r.surrogate for r in surrogate_table(entities).collect()}
+    assert set(new) == set(values) and len({*new.values()} | {*values}) == 2 * len(values)
+    assert not set("用户例子李雷üԱրամ") & set(new["用户@例子.com"] + new["李雷@qq.com"] + new["jürgen@bücher.de"] + new["Արամ"])
+    assert new["用户@例子.com"].endswith(".com") and new["Արամ"].istitle()
