@@ -26,7 +26,11 @@ KEY = "tallyset"
 PATTERNS = {
     "email": r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@[\p{L}\p{M}\p{N}-]++(?:\.[\p{L}\p{M}\p{N}-]++)+",
     "token": r"(?<![\p{L}\p{N}])(?=[A-Fa-f]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}])",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)",
+    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
+    # Ten digits with or without a leading 1; then an area code with a leading 0, and five pairs.
+    r"|(?<![\d+]|\d[.-])(?:1[ .-])?(?:\d{3}[ .-]\d{3}[.-]|[2-9]\d{2} [2-9]\d{2} )\d{4}(?!-?\d)"
+    r"|(?<![\d+]|\d[.-])(?=\(?0(?:[ /)-]{0,2}\d){8,11}(?!\d))(?:0[1-9]\d{0,3}[ /-]|\(0[1-9]\d{0,3}\) ?)\d{3,8}(?:[ -]\d{2,5}){0,2}(?!-?\d)"
+    r"|(?<![\d+]|\d[.-])0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})(?![.-]?\d)",
     "card": r"(?<![\d.+-])\d(?:[ -]?\d){12,18}(?![\d])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "identity": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -37,10 +41,11 @@ FOUND = "|".join(PATTERNS.values())
 MALE_TITLES = "Mr|Herr|Herrn|Monsieur|Señor|Господин|господин"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Señorita|Госпожа|госпожа"
 OTHER_TITLES = "Dr|Prof"
-NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+NAME = r"\p{Lu}(?:[\p{L}\p{M}]+|['’][\p{L}\p{M}]{2,})(?:['’-]\p{Lu}[\p{L}\p{M}]+)*"
+INITIALS = r"(?:\p{Lu}\. ?)*"
 #: Every text with personal data has a match of this much cheaper pattern.
 HINT = rf"[0-9@]|\b(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES})\b\.? \p{{Lu}}"
-ADDRESSED = rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES})\.? {NAME}(?: {NAME})?(?!\p{{L}})"
+ADDRESSED = rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES})\.? {INITIALS}{NAME}(?: {INITIALS}{NAME})?(?!\p{{L}})"
 
 #: Syllables and endings that surrogate names are built from, by script.
 SYLLABLES = {
@@ -94,11 +99,9 @@ def _people(text: Column) -> Column:
     """``kind`` and ``value`` of each part of the names that follow a title."""
 
     def parts(addressed: Column) -> Column:
-        words = F.split(addressed, " ")
-        names = F.slice(words, 2, 2)
-        gender = (
-            F.when(words[0].rlike(f"^(?:{MALE_TITLES})"), "male").when(words[0].rlike(f"^(?:{FEMALE_TITLES})"), "female").otherwise("given")
-        )
+        title = F.substring_index(addressed, " ", 1)
+        names = F.regexp_extract_all(F.substring(addressed, F.length(title) + 2, F.length(addressed)), F.lit(NAME), F.lit(0))
+        gender = F.when(title.rlike(f"^(?:{MALE_TITLES})"), "male").when(title.rlike(f"^(?:{FEMALE_TITLES})"), "female").otherwise("given")
         return F.transform(
             names, lambda n, i: F.struct(F.when((i == 0) & (F.size(names) > 1), gender).otherwise("surname").alias("kind"), n.alias("value"))
         )
@@ -109,15 +112,17 @@ def _people(text: Column) -> Column:
 def _marked(docs: DataFrame) -> DataFrame:
     """``docs`` with ``_pattern``, which finds all personal data of the row, and ``_found``, its kinds and values in order.
 
-    A name given with a title is also found where it stands alone in the same text.
+    A name given with a title is also found where it stands alone in the same text, and so are initials before it.
     """
     people = docs.withColumn("_people", _people(F.col("text")))
-    names = F.array_join(F.array_distinct(F.col("_people.value")), "|")
-    pattern = F.when(F.size("_people") > 0, F.concat(F.lit(FOUND + r"|(?<!\p{L})(?:"), names, F.lit(r")(?!\p{L})"))).otherwise(F.lit(FOUND))
+    # A name comes before those that it starts with.
+    names = F.concat(F.lit("(?:"), F.array_join(F.sort_array(F.array_distinct(F.col("_people.value")), asc=False), "|"), F.lit(r")(?!\p{L})"))
+    initial = F.concat(F.lit(rf"|(?<!\p{{L}})\p{{Lu}}(?=\. ?{INITIALS}"), names, F.lit(")"))
+    pattern = F.when(F.size("_people") > 0, F.concat(F.lit(FOUND + r"|(?<!\p{L})"), names, initial)).otherwise(F.lit(FOUND))
 
     def kind(value: Column) -> Column:
         named = F.element_at(F.filter("_people", lambda p: p["value"] == value), 1)["kind"]
-        found = F.when(value.rlike(r"^\p{L}+(?:-\p{L}+)?$") & ~value.rlike("^(?:[a-f]{32,}|[A-F]{32,})$"), named)
+        found = F.when(value.rlike(r"^\p{Lu}$"), "initial").when(value.rlike(r"^[^\d@]+$"), named)
         for name, one in PATTERNS.items():
             found = found.when(value.rlike(f"^(?:{one})$"), name)
         return found
@@ -138,16 +143,12 @@ def _alike(value: Column, stream: Column, hexadecimal: bool = False) -> Column:
 
     def swap(place: Column) -> Column:
         char = F.substring(value, place, F.lit(1))
-        swapped = None
-        for letters in alphabets:
-            new = F.substring(F.lit(letters), _draw(stream, place, len(letters)) + 1, F.lit(1))
-            hit = F.position(char, F.lit(letters)) > 0
-            swapped = F.when(hit, new) if swapped is None else swapped.when(hit, new)
-        if not hexadecimal:
-            swapped = swapped.when(~char.rlike(r"[\p{L}\p{N}]"), char)
-            for pattern, letters in OTHER_ALPHABETS.items():
-                swapped = swapped.when(char.rlike(pattern), F.substring(F.lit(letters), _draw(stream, place, len(letters)) + 1, F.lit(1)))
-        return swapped.otherwise(char)
+        letters = F.when(~char.rlike(r"[\p{L}\p{N}]"), None)
+        for known in alphabets:
+            letters = letters.when(F.position(char, F.lit(known)) > 0, known)
+        for pattern, others in OTHER_ALPHABETS.items():
+            letters = letters.when(char.rlike(pattern), others)
+        return F.coalesce(F.substring(letters, _draw(stream, place, F.length(letters)) + 1, F.lit(1)), char)
 
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), swap), "")
 
@@ -178,7 +179,7 @@ def _surrogate(key: str) -> Column:
     domain_stream = F.sha2(F.concat_ws("\n", F.lit(key), domain), 512)
     email = F.concat(_alike(user, stream), F.lit("@"), _alike(host, domain_stream), top)
     octets = [(_draw(stream, F.lit(8 * k), 254) + 1).cast("string") for k in range(4)]
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^", 0)
+    code = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^1(?=[ .-])|^\(?0|^", 0)
     phone = F.concat(code, _alike(longer(F.substring(value, F.length(code) + 1, F.length(value)), F.lit("0")), stream))
     changed = F.concat(F.substring(value, 1, 1), _alike(F.substring(value, F.lit(2), F.length(value)), stream))
     digits = lambda number: F.regexp_replace(number, r"\D", "")
@@ -189,6 +190,7 @@ def _surrogate(key: str) -> Column:
     for (script, role), endings in ENDINGS.items():
         middle = F.transform(F.sequence(F.lit(0), F.col("attempt")), _syllables(script, stream))
         built = F.initcap(F.concat(F.array_join(middle, ""), F.array(*map(F.lit, endings))[_draw(stream, F.lit(60), 4)]))
+        built = F.when(value == F.upper(value), F.upper(built)).otherwise(built)
         fits = (kind == role) & value.rlike(r"^\p{IsLatin}" if script == "latin" else r"^\p{IsCyrillic}")
         name = F.when(fits, built) if name is None else name.when(fits, built)
     return (
@@ -197,6 +199,7 @@ def _surrogate(key: str) -> Column:
         .when(kind == "phone", phone)
         .when(kind == "card", card)
         .when(kind == "ip", F.concat_ws(".", *octets))
+        .when(kind == "initial", _alike(value, stream))
         .when(kind == "identity", _alike(longer(value, F.lit("0")), stream))
         .otherwise(F.coalesce(name, _alike(longer(value, F.right(value, F.lit(1))), stream)))
     )
@@ -206,17 +209,19 @@ def surrogate_table(entities: DataFrame, key: str = KEY) -> DataFrame:
     """One ``surrogate`` for each distinct ``kind`` and ``value``, none of them shared or a value that occurs.
 
     Values whose surrogate clashes draw again until none does; only they take part in further passes.
+    Initials only have to change: there are no more of them than letters.
     """
     entities = stored(entities.select("kind", "value").distinct(), "entities")
     originals = entities.select(F.col("value").alias("surrogate")).distinct()
     pending, settled, attempt = entities, None, 0
     while True:
         drawn = stored(pending.withColumn("attempt", F.lit(attempt)).withColumn("surrogate", _surrogate(key)), "drawn")
-        free = drawn.join(originals, "surrogate", "left_anti")
+        free = drawn.where("kind <> 'initial'").join(originals, "surrogate", "left_anti")
         if settled is not None:
             free = free.join(settled.select("surrogate"), "surrogate", "left_anti")
         first = free.groupBy("surrogate").agg(F.min(F.struct("kind", "value")).alias("first"))
-        won = stored(first.select("first.kind", "first.value", "surrogate"), "surrogates")
+        initials = drawn.where("kind = 'initial' AND surrogate <> value").select("kind", "value", "surrogate")
+        won = stored(first.select("first.kind", "first.value", "surrogate").unionByName(initials), "surrogates")
         settled = won if settled is None else settled.unionByName(won)
         pending = drawn.select("kind", "value").join(won, ["kind", "value"], "left_anti")
         if pending.isEmpty():

@@ -76,3 +76,21 @@ def test_every_script_gets_surrogates(spark):
     assert set(new) == set(values) and len({*new.values()} | {*values}) == 2 * len(values)
     assert not set("用户例子李雷üԱրամ") & set(new["用户@例子.com"] + new["李雷@qq.com"] + new["jürgen@bücher.de"] + new["Արամ"])
     assert new["用户@例子.com"].endswith(".com") and new["Արամ"].istitle()
+
+
+def test_usual_forms_of_phone_numbers_and_names_are_found(spark):
+    # Made-up numbers and names.
+    phones = ["743-555-3824", "1-800-555-3824", "743.555.3824", "743 555 3824", "020 7946 0958", "0171 1234567", "(030) 1234567", "01 23 45 67 89"]
+    people = ["John McDonald", "O'Brien", "Seán O’Brien", "J. Smith", "SMITH", "J.R. Tolkon", "John F. Kennard", "Anna Smith-Jones"]
+    plain = ["on 01-02-2024 10:30", "2024-01-15 to 2024-02-15", "pages 100-200, 0.123 456", "Mr said so"]
+    texts = [f"Call {p}, or 2 more." for p in phones] + [f"Then Mr {p}'s dog left." for p in people] + plain
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    new = {r.doc_id: r.text for r in replace_personal_data(docs).collect()}
+    for i, text in enumerate(texts[: len(phones)]):
+        assert new[i] != text and new[i].startswith("Call ") and new[i].endswith(", or 2 more.") and len(new[i]) == len(text)
+    for i, person in enumerate(people, len(phones)):
+        assert new[i].startswith("Then Mr ") and new[i].endswith("'s dog left.")
+        left = new[i][8:-12].replace(".", " ").split()
+        assert not set(left) & set(person.replace(".", " ").split()) and len(left) == len(person.replace(".", " ").split()), new[i]
+    assert new[len(phones) + 4][8:-12].isupper()
+    assert [new[i] for i in range(len(phones) + len(people), len(texts))] == plain
