@@ -8,6 +8,10 @@ dealt out by content.  Each window belongs to the smallest hash among its grams;
 same one make a **stretch**, and equal windows always carry the same hash.  Only stretches whose hash
 comes up again go further.  Copies of a whole stretch are settled there and then.  Stretches that differ
 meet in one task, which sorts the suffixes of small shards and merges the shards' transforms.
+
+A passage in very many documents with other text around it gives as many different stretches of one hash.
+These are merged first where they are read, and only windows not seen there before go on, each dealt by a
+hash of all its bytes: no task gets more of one window than there were such merges.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ MERGED = 12_000
 SHARD = 12_000
 #: Bytes that a merge reads as one letter; a divisor of ``LENGTH``.
 LETTER = 5
+#: Different stretches of one hash that meet in one task at most.
+CROWD = 1_000
 #: Bytes of a long text that are looked at together.
 PART = 4_000_000
 FACTORS = [np.uint64(f) for f in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)]
@@ -207,41 +213,93 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = [t.encode() for t in batch.column("text").to_pylist()]
         rows = np.array([*stretches(texts)], np.int64).reshape(-1, 6)
         ids, hashes = (batch.column(c).to_numpy()[rows[:, 0]] for c in (ID, HASH))
+        # Later copies within the batch are settled here: they get a negative length and a key that spreads them.
+        order = np.lexsort((rows[:, 1], hashes, ids, rows[:, 4], rows[:, 3]))
+        kind, place = rows[order][:, 3:5], np.stack([ids, hashes, rows[:, 1]], axis=1)[order]
+        first = np.concatenate([[True], (kind[1:] != kind[:-1]).any(axis=1)])[: len(rows)]
+        late = order[(place != place[np.maximum.accumulate(np.where(first, np.arange(len(rows)), 0))]).any(axis=1)]
+        rows[late, 2] *= -1
+        rows[late, 3] = hashes[late] ^ rows[late, 1]
         columns = [rows[:, 3], ids, hashes, rows[:, 1], rows[:, 2], rows[:, 4], rows[:, 5] > 0]
         yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["key", ID, HASH, "start", "n", "digest", "loops"])
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of stretches sorted by hash, digest and position: the later copies, and the first ones that others may overlap."""
-    for rows in _complete(batches):
+    """Of stretches sorted by hash, digest and position: the later copies, and the first ones that others may overlap.
+
+    Only the latest first one is held from batch to batch, however many stretches share its hash.
+    """
+    held, others = None, False
+    for batch in batches:
+        rows = batch.to_pandas()
+        # Copies that were settled where they were found.
+        late = rows[rows.n < 0]
+        yield _settled(late.assign(n=-late.n), False)
+        rows = rows[rows.n > 0]
+        if not len(rows):
+            continue
+        rows = rows if held is None else pd.concat([held, rows])
         key, digest = rows.key.to_numpy(), rows.digest.to_numpy()
         new_key = np.concatenate([[True], key[1:] != key[:-1]])
         first = new_key | np.concatenate([[True], digest[1:] != digest[:-1]])
-        kinds = np.bincount(np.cumsum(new_key) - 1, first)[np.cumsum(new_key) - 1]
+        group = np.cumsum(new_key) - 1
+        kinds = np.bincount(group, first)
+        kinds[0] += others
         same = rows[[ID, HASH, "start"]].to_numpy()
         leader = same[np.maximum.accumulate(np.where(first, np.arange(len(rows)), 0))]
         # Rows that share id and text are one document.
-        copy = (same != leader).any(axis=1)
-        rows = rows.drop(columns=["digest", "loops"]).assign(open=~copy)[copy | first & ((kinds > 1) | rows.loops.to_numpy())]
-        yield pa.RecordBatch.from_pandas(rows, preserve_index=False)
+        yield _settled(rows[(same != leader).any(axis=1)], False)
+        last = int(np.flatnonzero(first)[-1])
+        held, others = rows.iloc[last : last + 1], bool(kinds[-1] > 1)
+        first[last] = False
+        yield _settled(rows[first & ((kinds[group] > 1) | rows.loops.to_numpy(bool))], True)
+    if held is not None and (others or held.loops.iloc[0]):
+        yield _settled(held, True)
+
+
+def _settled(rows: pd.DataFrame, is_open: bool) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pandas(rows[["key", ID, HASH, "start", "n"]].assign(open=is_open), preserve_index=False)
+
+
+def _late_windows(rows: pd.DataFrame) -> list[np.ndarray]:
+    """For each stretch its windows that another of ``rows`` has at an earlier place of the corpus."""
+    document = rows.groupby([ID, HASH]).ngroup().to_numpy().astype(np.int64)
+    return earlier_windows(rows["bytes"].tolist(), (document << 40) + rows.start.to_numpy())
+
+
+def _part(crowded: pd.DataFrame) -> Iterator[tuple[int, int, int, int, int, bytes]]:
+    """Stretches of crowded hashes as single windows dealt by all their bytes, and as runs without bytes that are known to be late."""
+    for (_, doc_id, text_hash, start, n, data), late in zip(crowded.itertuples(index=False), _late_windows(crowded), strict=True):
+        for a, count in _runs(late):
+            yield text_hash ^ (start + a), doc_id, text_hash, start + a, count, b""
+        for a in np.setdiff1d(np.arange(n), late).tolist():
+            window = data[a : a + LENGTH]
+            yield xxhash.xxh3_64_intdigest(window) - 2**63, doc_id, text_hash, start + a, 1, window
 
 
 def _take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("key", pa.int64()), (ID, pa.int64()), (HASH, pa.int64()), ("start", pa.int64()), ("n", pa.int64()), ("bytes", pa.binary())])
     for batch in slices(batches, "text"):
-        rows = []
+        rows, crowded = [], []
         for r in batch.to_pylist():
             text = r["text"].encode()
             for s in r["stretches"]:
-                rows.append([s["key"], r[ID], r[HASH], s["start"], s["n"], text[s["start"] : s["start"] + s["n"] + LENGTH - 1]])
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip([*zip(*rows, strict=True)] or [[]] * 6, schema, strict=True)], schema=schema)
+                row = (s["key"], r[ID], r[HASH], s["start"], s["n"], text[s["start"] : s["start"] + s["n"] + LENGTH - 1])
+                (crowded if s["crowded"] else rows).append(row)
+        if crowded:
+            rows.extend(_part(pd.DataFrame(crowded, columns=schema.names)))
+        for at in range(0, len(rows), 50_000):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows[at : at + 50_000], strict=True), schema, strict=True)], schema=schema)
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _complete(batches, MERGED):
-        document = rows.groupby([ID, HASH]).ngroup().to_numpy().astype(np.int64)
-        late = earlier_windows(rows["bytes"].tolist(), (document << 40) + rows.start.to_numpy())
-        found = [(i, h, s + a, n) for i, h, s, w in zip(rows[ID], rows[HASH], rows.start, late, strict=True) for a, n in _runs(w)]
+        known = rows["bytes"].map(len).to_numpy() == 0
+        found = [*rows.loc[known, [ID, HASH, "start", "n"]].itertuples(index=False, name=None)]
+        # A single window that no other shares its hash with occurs once.
+        rows = rows[~known & (rows.key.duplicated(keep=False) | (rows.n > 1)).to_numpy()]
+        if len(rows):
+            found += [(i, h, s + a, n) for i, h, s, w in zip(rows[ID], rows[HASH], rows.start, _late_windows(rows), strict=True) for a, n in _runs(w)]
         columns = [*zip(*found, strict=True)] or [[]] * 4
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], [ID, HASH, "start", "n"])
 
@@ -280,7 +338,9 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     order = ["key", "digest", ID, HASH, "start"]
     settled = stored(found.repartition("key").sortWithinPartitions(*order).mapInArrow(_settle, FOUND), "stretches")
     texts = rows.select(ID, HASH, "doc_id", "text")
-    open_ = settled.where("open").groupBy(ID, HASH).agg(F.collect_list(F.struct("key", "start", "n")).alias("stretches"))
+    crowded = settled.where("open").groupBy("key").count().where(F.col("count") > CROWD).select("key", F.lit(True).alias("crowded"))
+    open_ = settled.where("open").join(F.broadcast(crowded), "key", "left")
+    open_ = open_.groupBy(ID, HASH).agg(F.collect_list(F.struct("key", "start", "n", "crowded")).alias("stretches"))
     taken = texts.join(open_, [ID, HASH]).mapInArrow(_take, "key long, id long, text_hash long, start long, n long, bytes binary")
     merged = taken.repartition("key").sortWithinPartitions("key").mapInArrow(_merge, "id long, text_hash long, start long, n long")
     late = settled.where("not open").select(ID, HASH, "start", "n").unionByName(merged)

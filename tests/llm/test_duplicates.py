@@ -5,9 +5,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
+from tallyset.llm import repeated_passages
 from tallyset.llm.common import connected_components
 from tallyset.llm.exact_duplicates import CuckooIndex, apply_changes, drop_duplicates, duplicate_groups, stored_digests
 from tallyset.llm.repeated_passages import cut_repeats
@@ -143,3 +145,32 @@ def test_passages_that_start_earlier_are_cut(spark):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in cut_repeats(frame).collect()}
     assert got == dict(_without_repeats({i: (t or "").encode() for i, t in enumerate(texts)}))
     assert cut_repeats(frame.limit(0)).count() == 0
+
+
+def test_a_passage_in_very_many_documents_is_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "CROWD", 10)
+    pick = random.Random(4)
+    noise = lambda n: "".join(pick.choice("abcdefgh ") for _ in range(n))
+    passage = noise(300)
+    rows = {i: noise(pick.randint(0, 90)) + passage[pick.randint(0, 9) :] + noise(80) for i in range(150)}
+    frame = spark.createDataFrame([*rows.items()], "doc_id long, text string").repartition(4)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in cut_repeats(frame).collect()}
+    assert got == dict(_without_repeats({i: t.encode() for i, t in rows.items()}))
+    # What goes on from one place holds each window once.
+    wanted = [{"key": 1, "start": 0, "n": len(t) - 99, "crowded": True} for t in rows.values()]
+    batch = pa.RecordBatch.from_pylist([{"id": i, "text_hash": i, "text": t, "stretches": [w]} for (i, t), w in zip(rows.items(), wanted, strict=True)])
+    windows = [r["bytes"] for out in repeated_passages._take(iter([batch])) for r in out.to_pylist() if r["bytes"]]
+    assert len(windows) == len({*windows}) == len({t[k : k + 100] for t in rows.values() for k in range(len(t) - 99)})
+
+
+def test_stretches_of_one_hash_are_settled_as_they_come():
+    def batches():
+        for i in range(20):
+            taken.append(i)
+            yield pa.RecordBatch.from_pylist([{"key": 5, "id": 10 * i + j, "text_hash": 0, "start": 0, "n": 3, "digest": i // 2, "loops": False} for j in range(10)])
+
+    taken, settled = [], []
+    for out in repeated_passages._settle(batches()):
+        settled += [(r["id"], r["open"], len(taken)) for r in out.to_pylist()]
+    assert sorted(r[:2] for r in settled) == [(i, i % 20 == 0) for i in range(200)]
+    assert all(seen <= i // 10 + 3 for i, _, seen in settled)
