@@ -2,12 +2,14 @@
 
 A cumulative-link model has one weight per term and one threshold per severity grade: the log odds that
 a text is worse than grade k are ``score - threshold[k]``, with the same score for every k.  The terms
-are words that the labelled rows tie to toxicity, and a text's features are their counts.
+are all words that a few labelled rows hold and that are more frequent in toxic ones, and a text's features
+are their counts.  The ridge penalty weighs them: the less a word's frequencies differ, the more a weight costs.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -20,9 +22,11 @@ from pyspark.sql import functions as F
 from tallyset.llm.common import stored
 from tallyset.sources.tables import read_table
 
-#: Labelled rows that the model is fitted on at most; they are picked by a hash of their id.
+#: Labelled rows that the model is fitted on at most, up to half of them toxic; they are picked by a hash of their id.
 FIT_ROWS = 20_000
-#: Likelihood-ratio statistic from which a word counts as tied to toxicity; about one in 10^7 words gets there by chance.
+#: Labelled rows that hold a term at least.
+TERM_ROWS = 2
+#: Likelihood-ratio statistic from which a word counts towards severity; about one in 10^7 words gets there by chance.
 TIED = 28.0
 #: Different such words from which a text labelled toxic counts as severe.
 SEVERE_TERMS = 3
@@ -52,13 +56,14 @@ class OrdinalModel:
 
 def fit_ordinal(features: Iterable[dict[str, float]], grades: np.ndarray, n_grades: int, ridge: float = 0.05) -> OrdinalModel:
     """Maximum likelihood with a ridge penalty, by gradient steps of a size that adapts."""
-    features = list(features)
-    terms = sorted({t for f in features for t in f})
-    place = {t: i for i, t in enumerate(terms)}
-    row = np.array([i for i, f in enumerate(features) for _ in f], np.int64)
-    col = np.array([place[t] for f in features for t in f], np.int64)
-    value = np.array([v for f in features for v in f.values()], np.float64)
-    n, k = len(features), n_grades - 1
+    place, row, col, value, n = {}, array("q"), array("q"), array("d"), 0
+    for n, feature in enumerate(features, 1):
+        for term, amount in feature.items():
+            row.append(n - 1)
+            col.append(place.setdefault(term, len(place)))
+            value.append(amount)
+    terms, k = list(place), n_grades - 1
+    row, col, value = np.array(row), np.array(col), np.array(value)
     worse = grades[:, None] > np.arange(k)
     # Ordered thresholds: the first one, then logarithms of the gaps.
     share = [(worse[:, j].sum() + 0.5) / (n + 1) for j in range(k)]
@@ -95,8 +100,11 @@ def fit_ordinal(features: Iterable[dict[str, float]], grades: np.ndarray, n_grad
     return OrdinalModel(dict(zip(terms, params[: len(terms)].tolist(), strict=True)), tuple(thresholds.tolist()))
 
 
-def tied_terms(texts: DataFrame) -> list[str]:
-    """Words more frequent in toxic texts than chance allows, from rows of ``text`` and ``toxic``."""
+def toxic_terms(texts: DataFrame) -> dict[str, tuple[float, bool]]:
+    """Words more frequent in toxic texts, from rows of ``text`` and ``toxic``.
+
+    Each comes with the logarithm of how much more frequent it is, and whether chance is ruled out.
+    """
 
     @F.pandas_udf("array<string>")
     def distinct(texts: pd.Series) -> pd.Series:
@@ -104,7 +112,7 @@ def tied_terms(texts: DataFrame) -> list[str]:
 
     n, positive = texts.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     if not positive or positive == n:
-        return []
+        return {}
     counts = texts.select("toxic", F.explode(distinct("text")).alias("word")).groupBy("word").agg(
         F.sum("toxic").cast("double").alias("a"), F.sum(1 - F.col("toxic")).cast("double").alias("b")
     )
@@ -112,35 +120,48 @@ def tied_terms(texts: DataFrame) -> list[str]:
     part = lambda seen, among: F.when(seen > 0, seen * F.log(seen * n / ((a + b) * among))).otherwise(0.0)
     absent = lambda seen, among: F.when(among > seen, (among - seen) * F.log((among - seen) * n / ((n - a - b) * among))).otherwise(0.0)
     ratio = 2 * (part(a, p) + part(b, q) + absent(a, p) + absent(b, q))
-    # The sample is bounded, and so are the words that pass.
-    return sorted(r.word for r in counts.where((a / p > b / q) & (ratio > TIED)).select("word").collect())
+    more = F.log((a + 0.5) / (p + 1) / ((b + 0.5) / (q + 1)))
+    terms = counts.where(a + b >= TERM_ROWS).select("word", more.alias("more"), (ratio > TIED).alias("tied")).where("more > 0")
+    # The sample is bounded, and so are its words.
+    return {r.word: (r.more, r.tied) for r in terms.orderBy("word").collect()}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> OrdinalModel:
     """Fit grades 0 (clean), 1 (toxic) and 2 (severe) on at most ``fit_rows`` labelled rows.
 
     The labels only say toxic or not.  A toxic text is severe if it holds ``SEVERE_TERMS`` different
-    words tied to toxicity.  Rows without id, text or label are left out; of several labels for an id
+    words that chance does not explain.  Toxic rows are favoured in the sample, and the thresholds are moved
+    back to their true share.  Rows without id, text or label are left out; of several labels for an id
     the highest counts.  Without toxic rows the model finds nothing toxic.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic"))
-    picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
+    total, toxic = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if not 0 < toxic < total:
+        return OrdinalModel({}, (50.0, 60.0))
+    n_toxic = min(toxic, max(fit_rows // 2, fit_rows - (total - toxic)))
+    n_clean = min(total - toxic, fit_rows - n_toxic)
+    first = lambda label, rows: known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    picked = first(1, n_toxic).unionByName(first(0, n_clean))
     texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     sample = stored(texts.select("text", "toxic"), "labelled")
-    terms = tied_terms(sample)
+    terms = toxic_terms(sample)
     if not terms:
         return OrdinalModel({}, (50.0, 60.0))
-    chosen = frozenset(terms)
+    words = list(terms)
+    place = {w: i for i, w in enumerate(words)}
 
-    @F.pandas_udf("array<string>")
+    @F.pandas_udf("binary")
     def found(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [w for w in words_of(t) if w in chosen])
-
-    rows = sample.select("toxic", found("text").alias("terms")).groupBy("toxic", F.sort_array("terms").alias("terms")).count().collect()
-    rows = sorted((r["toxic"], tuple(r["terms"]), r["count"]) for r in rows)
-    features = [{w: float(np.log1p(n)) for w, n in Counter(t).items()} for _, t, copies in rows for _ in range(copies)]
-    grades = np.array([toxic and 1 + (len({*t}) >= SEVERE_TERMS) for toxic, t, copies in rows for _ in range(copies)], np.int64)
-    return fit_ordinal(features, grades, 3)
+        return texts.map(lambda t: np.array(sorted(Counter(place[w] for w in words_of(t) if w in place).items()), np.int32).tobytes())
+
+    # Numbers of terms and their counts: the words themselves would fill the driver.
+    rows = sorted((r["toxic"], bytes(r["terms"])) for r in sample.select("toxic", found("text").alias("terms")).toLocalIterator())
+    pairs = lambda data: np.frombuffer(data, np.int32).reshape(-1, 2).tolist()
+    features = ({words[i]: float(np.log1p(n)) * terms[words[i]][0] for i, n in pairs(data)} for _, data in rows)
+    grades = np.array([toxic and 1 + (sum(terms[words[i]][1] for i, _ in pairs(data)) >= SEVERE_TERMS) for toxic, data in rows], np.int64)
+    model = fit_ordinal(features, grades, 3)
+    shift = float(np.log((total - toxic) / n_clean / (toxic / n_toxic)))
+    return OrdinalModel({w: v * terms[w][0] for w, v in model.weights.items()}, tuple(t + shift for t in model.thresholds))
 
 
 def severity(text: Column, model: OrdinalModel) -> Column:

@@ -94,3 +94,21 @@ def test_usual_forms_of_phone_numbers_and_names_are_found(spark):
         assert not set(left) & set(person.replace(".", " ").split()) and len(left) == len(person.replace(".", " ").split()), new[i]
     assert new[len(phones) + 4][8:-12].isupper()
     assert [new[i] for i in range(len(phones) + len(people), len(texts))] == plain
+
+
+def test_toxic_texts_of_a_rare_language_are_found(spark):
+    # Made-up languages, the second with a few labelled toxic rows only.
+    pick = random.Random(6)
+    languages = [([f"word{i}" for i in range(300)], ["blarg", "fnord", "zonk"]), ([f"mot{i}" for i in range(300)], ["krotz", "plumf", "quarv"])]
+    rows = []
+    for i in range(1200):
+        rare, toxic = i % 8 == 0, i % 5 == 0
+        plain, rude = languages[rare]
+        rows.append((i, " ".join(pick.choices(plain, k=60) + (pick.sample(rude, 2) if toxic else [])), int(toxic), rare))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, t) for i, _, t, _ in rows[:300]], "doc_id long, toxic int")
+    kept = {r.doc_id for r in drop_toxic(docs, labels).collect()}
+    for language in (False, True):
+        held_out = [(i, toxic) for i, _, toxic, rare in rows[300:] if rare == language]
+        assert sum(i not in kept for i, toxic in held_out if toxic) >= 0.9 * sum(toxic for _, toxic in held_out)
+        assert sum(i not in kept for i, toxic in held_out if not toxic) <= 0.02 * len(held_out)
