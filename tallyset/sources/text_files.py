@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyset.functions.stage_fields import stage_key, stage_value
+from tallyset.functions.tokens import BYTE_ORDER_MARK
 from tallyset.operators.layout import sorted_shards
 
 TAB = "\t"
@@ -107,6 +108,18 @@ def _text_key(col: str) -> F.Column:
     return F.when(bad, F.raise_error(F.lit(f"key column {col} holds NULL, tab or line feed; write it as Parquet"))).otherwise(c)
 
 
+def _write_lines(laid: DataFrame, line: F.Column, path: str) -> None:
+    """Write one text file per partition of ``laid``, replacing ``path``.
+
+    Readers drop a U+FEFF that opens a file.  If a file's first key starts with one, the file gets another
+    in front of it, so that the key comes back whole.
+    """
+    is_first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    marked = laid.select(line.alias("value"), is_first.alias("is_first"))
+    opened = F.when(F.col("is_first") & F.col("value").startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), "value"))
+    marked.select(F.coalesce(opened, "value").alias("value")).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+
+
 def write_key_values(
     df: DataFrame,
     path: str,
@@ -118,9 +131,7 @@ def write_key_values(
     """Write ``key<TAB>value`` lines in sorted shards, replacing ``path``."""
     check_output_location(path, list(inputs) + input_locations(df))
     laid = sorted_shards(df.select(key, value), num_shards, keys=(key,))
-    laid.select(F.concat(_text_key(key), F.lit(TAB), F.col(value).cast("string")).alias("value")).write.mode(
-        "overwrite"
-    ).text(path)
+    _write_lines(laid, F.concat(_text_key(key), F.lit(TAB), F.col(value).cast("string")), path)
 
 
 def write_keys(
@@ -133,4 +144,4 @@ def write_keys(
     """Write a set as ``key<TAB>`` lines (trailing tab kept) in sorted shards, replacing ``path``."""
     check_output_location(path, list(inputs) + input_locations(df))
     laid = sorted_shards(df.select(key), num_shards, keys=(key,))
-    laid.select(F.concat(_text_key(key), F.lit(TAB)).alias("value")).write.mode("overwrite").text(path)
+    _write_lines(laid, F.concat(_text_key(key), F.lit(TAB)), path)

@@ -7,7 +7,7 @@ import pytest
 from tallyset.operators.setops import union_counts
 from tallyset.operators.sketches import heavy_hitters
 from tallyset.operators.tokenize import tokenize
-from tallyset.plans.set_jobs import run_union
+from tallyset.plans.set_jobs import run_union, staged_difference
 from tallyset.sources.text_files import read_key_values, read_lines, write_key_values, write_keys
 
 from conftest import read_output_lines, write_bytes
@@ -83,3 +83,23 @@ def test_keys_with_carriage_return_come_back(spark, workdir):
 def test_heavy_tokens_just_above_the_share(spark):
     rows = spark.range(250_000).selectExpr("concat('w', id) AS token").union(spark.range(251).selectExpr("'often' AS token"))
     assert [tuple(r) for r in heavy_hitters(rows, 0.001).collect()] == [("often", 251.0)]
+
+
+@pytest.mark.parametrize("shards", [1, 3])
+def test_keys_that_start_with_a_byte_order_mark_come_back(spark, workdir, shards):
+    # Made-up keys; the second one starts with two marks.
+    keys = ["﻿x", "﻿﻿y", "﻿", "｡", "x", "y", "𝒳"]
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "token string, cnt long")
+    for some in (keys[:1], keys[1:2], keys[2:3], keys[:3], keys):
+        chosen = rows.where(rows.token.isin(some))
+        write_keys(chosen, os.path.join(workdir, "keys"), shards)
+        write_key_values(chosen, os.path.join(workdir, "counts"), "cnt", shards)
+        assert sorted(r.token for r in read_key_values(spark, os.path.join(workdir, "keys")).collect()) == sorted(some)
+        back = read_key_values(spark, os.path.join(workdir, "counts"))
+        assert {(r.token, int(r.val)) for r in back.collect()} == {(k, keys.index(k)) for k in some}
+
+
+def test_staged_difference_keeps_a_byte_order_mark(spark, workdir):
+    tagged = spark.createDataFrame([("﻿x", "A"), ("﻿y", "B"), ("z", "A"), ("x", "B")], "token string, side string")
+    found = staged_difference(tagged, os.path.join(workdir, "stage"), os.path.join(workdir, "out"), 1)
+    assert sorted(r.token for r in found.collect()) == ["z", "﻿x"]
