@@ -89,18 +89,19 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each listed anchor the hashes of the windows around it, and how far the first one starts before it."""
     for batch in slices(batches, "text"):
-        rows, found, blocks = [], [], []
+        rows, found, blocks, is_first = [], [], [], []
         for i, (text, places) in enumerate(zip(batch.column("text").to_pylist(), batch.column("anchors").to_pylist(), strict=True)):
             windows = run_hashes(word_hashes(text.encode().split()), WINDOW)
             for a in places:
                 rows.append(i)
                 found.append((a["key"], a["start"], a["place"] - a["start"]))
                 blocks.append(windows[a["start"] : a["start"] + a["n"]].tobytes())
+                is_first.append(a["is_first"])
         for at in range(0, len(rows), 50_000):
             some = slice(at, at + 50_000)
             key, start, before = np.array(found[some], np.int64).T
             ids = {c: batch.column(c).to_numpy()[rows[some]] for c in ROW}
-            yield _batch({"key": key, **ids, "start": start, "before": before, "windows": pa.array(blocks[some], pa.binary())})
+            yield _batch({"key": key, **ids, "start": start, "before": before, "windows": pa.array(blocks[some], pa.binary()), "is_first": pa.array(is_first[some], pa.bool_())})
 
 
 def longest_factor(own: np.ndarray, own_before: int, block: np.ndarray, block_before: int) -> tuple[int, int]:
@@ -117,12 +118,12 @@ def longest_factor(own: np.ndarray, own_before: int, block: np.ndarray, block_be
 def _factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Duplicate spans (``n`` windows from ``start``), and windows across boundaries with their hash ``window``."""
     for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in ("start", "before", "windows", "block_before", "block", "is_later")]
+        columns = [batch.column(c).to_pylist() for c in ("start", "before", "windows", "block_before", "block", "is_first")]
         rows, starts, sizes, across = [], [], [], []
-        for i, (start, before, windows, block_before, block, is_later) in enumerate(zip(*columns, strict=True)):
+        for i, (start, before, windows, block_before, block, is_first) in enumerate(zip(*columns, strict=True)):
             own = np.frombuffer(windows, np.int64)
             a, z = longest_factor(own, before, np.frombuffer(block, np.int64), block_before)
-            if a < z and is_later:
+            if a < z and not is_first:
                 rows.append(i)
                 starts.append(start + a)
                 sizes.append(z - a)
@@ -165,17 +166,18 @@ def cut_shared_passages(docs: DataFrame) -> DataFrame:
     ).withColumn("text_hash", F.xxhash64("text"))
     found = rows.select(*ROW, "text").mapInArrow(_find, "id long, text_hash long, key long, place long, start long, n long")
     found = stored(found, "anchors")
-    index = found.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key", "first")
-    listed = found.join(index, "key").groupBy(*ROW).agg(F.collect_list(F.struct("key", "place", "start", "n")).alias("anchors"))
-    windows = "key long, id long, text_hash long, start long, before long, windows binary"
+    # What is joined to all rows of a key is stored before: only then can Spark split the rows of a hot key.
+    index = found.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    known = found.join(stored(index.select("key", "first"), "index"), "key").withColumn("is_first", F.col("id") == F.col("first"))
+    listed = known.groupBy(*ROW).agg(F.collect_list(F.struct("key", "place", "start", "n", "is_first")).alias("anchors"))
+    windows = "key long, id long, text_hash long, start long, before long, windows binary, is_first boolean"
     taken = stored(rows.select(*ROW, "text").join(listed, ROW).mapInArrow(_blocks, windows), "windows")
-    block = F.min(F.struct("id", "text_hash", "start", F.col("before").alias("block_before"), F.col("windows").alias("block"))).alias("first")
-    blocks = taken.groupBy("key").agg(block).select("key", F.col("first.id").alias("first"), "first.block_before", "first.block")
-    paired = taken.join(blocks, "key").withColumn("is_later", F.col("id") > F.col("first"))
-    factors = stored(paired.mapInArrow(_factor, "id long, text_hash long, start long, n long, window long"), "factors")
+    block = F.min(F.struct("text_hash", "start", F.col("before").alias("block_before"), F.col("windows").alias("block"))).alias("first")
+    blocks = stored(taken.where("is_first").groupBy("key").agg(block).select("key", "first.block_before", "first.block"), "blocks")
+    factors = stored(taken.join(blocks, "key").mapInArrow(_factor, "id long, text_hash long, start long, n long, window long"), "factors")
     across = factors.where("window IS NOT NULL")
     repeated = across.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    late = across.join(repeated.select("window", "first"), "window").where("first < id")
+    late = across.join(stored(repeated.select("window", "first"), "repeated"), "window").where("first < id")
     spans = factors.where("window IS NULL").select(*ROW, "start", "n").unionByName(late.select(*ROW, "start", "n"))
     spans = spans.groupBy(*ROW).agg(F.collect_list(F.struct("start", "n")).alias("spans"))
     return rows.join(spans, ROW, "left").select("doc_id", "text", "spans").mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept string")
