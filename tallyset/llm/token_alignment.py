@@ -30,11 +30,27 @@ from tallyset.llm.sentence_pieces import MARK, UnigramEncoder
 from tallyset.sources.tables import read_table
 
 #: Bytes of text in a part.
-PART_BYTES = 6_000_000
+PART_BYTES = 2_500_000
 #: An id of the second vocabulary takes so many bits in the number of a pair.
 ID_BITS = 24
 
 
+class TokenBytes:
+    """The bytes that each id of a vocabulary stands for, and their ``sizes``."""
+
+    def __init__(self, raw: list[bytes]):
+        self.sizes = np.fromiter(map(len, raw), np.int64, len(raw))
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.pool = np.frombuffer(b"".join(raw), np.uint8)
+
+    def joined(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes of ``ids``, one after the other."""
+        sizes = self.sizes[ids]
+        places = np.repeat(self.first[ids] - np.cumsum(sizes) + sizes, sizes)
+        places += np.arange(len(places))
+        return self.pool[places]
+
+
 class PlainBpe(BatchBpe):
     """Byte-level BPE that reads special strings in a text as plain text; ``raw`` has the bytes of each id."""
 
@@ -43,10 +59,11 @@ class PlainBpe(BatchBpe):
         self.marks = []
         byte = {letter: b for b, letter in self.letters.items()}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.raw = [b""] * (max(vocabulary.values()) + 1)
+        raw = [b""] * (max(vocabulary.values()) + 1)
         for piece, i in vocabulary.items():
             if all(c in byte for c in piece):
-                self.raw[i] = bytes(byte[c] for c in piece)
+                raw[i] = bytes(byte[c] for c in piece)
+        self.raw = TokenBytes(raw)
 
 
 class PieceEncoder(BatchEncoder):
@@ -63,7 +80,7 @@ class PieceEncoder(BatchEncoder):
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         if any(MARK in p.lstrip(MARK) for p in pieces):
             raise ValueError("a piece reaches across words")
-        self.raw = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)]
+        self.raw = TokenBytes([bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)])
 
     def _ids(self, words: list[str]) -> list[list[int]]:
         # The library puts the first blank there itself, but not in an empty text.
@@ -104,8 +121,9 @@ def shared_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             open_ = open_[j[open_] < high_b[open_]]
         hit = (i < high_a) & (j < high_b)
         found.append(np.stack([i[hit], j[hit]]))
-        right = np.stack([i + 1, high_a, j + 1, high_b])[:, hit]
-        todo = np.concatenate([np.stack([low_a, middle, low_b, np.minimum(split, high_b)]), right], axis=1)
+        right = np.stack([i + 1, high_a, j + 1, high_b]) * hit
+        # In the order of the numbers, which bisection is quicker with.
+        todo = np.stack([np.stack([low_a, middle, low_b, np.minimum(split, high_b)]), right], axis=2).reshape(4, -1)
 
 
 class Tokens(NamedTuple):
@@ -113,16 +131,15 @@ class Tokens(NamedTuple):
     sizes: np.ndarray  #: how many each text has
 
 
-def _is_whole(tokens: Tokens, raw: list[bytes], texts: Sequence[bytes]) -> np.ndarray:
+def _is_whole(tokens: Tokens, raw: TokenBytes, texts: Sequence[bytes]) -> np.ndarray:
     """Whether the tokens of each text give its bytes again."""
-    pieces = [raw[i] for i in tokens.ids.tolist()]
-    if b"".join(pieces) == b"".join(texts):
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        ends = np.append(0, np.cumsum(sizes))[np.cumsum(tokens.sizes)]
-        if (ends == np.cumsum([len(t) for t in texts])).all():
-            return np.ones(len(texts), bool)
-    stops = np.cumsum(tokens.sizes).tolist()
-    return np.array([b"".join(pieces[a:z]) == t for a, z, t in zip([0, *stops], stops, texts)])
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    whole = np.bincount(np.repeat(np.arange(len(texts)), tokens.sizes), raw.sizes[tokens.ids], len(texts)) == sizes
+    places, sizes = np.flatnonzero(whole), sizes[whole]
+    found = raw.joined(tokens.ids[np.repeat(whole, tokens.sizes)])
+    wrong = np.flatnonzero(found != np.frombuffer(b"".join(t for t, w in zip(texts, whole) if w), np.uint8))
+    whole[places[np.searchsorted(np.cumsum(sizes), wrong, side="right")]] = False
+    return whole
 
 
 def _counted(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -143,25 +160,27 @@ class Alignment(NamedTuple):
     times: np.ndarray  #: links of this pair in the text
 
 
-def align(a: Tokens, b: Tokens, raw_a: list[bytes], raw_b: list[bytes]) -> Alignment:
-    """Group and link the tokens of texts whose bytes ``a`` and ``b`` both cover in full, one token at least."""
-    length_a, length_b = (np.fromiter(map(len, raw), np.int64, len(raw)) for raw in (raw_a, raw_b))
+def align(a: Tokens, b: Tokens, sizes_a: np.ndarray, sizes_b: np.ndarray) -> Alignment:
+    """Group and link the tokens of texts whose bytes ``a`` and ``b`` both cover in full, one token at least.
+
+    ``sizes_a`` and ``sizes_b`` have the number of bytes of every id.
+    """
     # The ends of texts are cuts as well, so all texts can be cut as one.
-    cut_a, cut_b = shared_ends(np.cumsum(length_a[a.ids]), np.cumsum(length_b[b.ids]))
+    cut_a, cut_b = shared_ends(np.cumsum(sizes_a[a.ids]), np.cumsum(sizes_b[b.ids]))
     n_a, n_b = np.diff(cut_a, prepend=-1), np.diff(cut_b, prepend=-1)
     group_a, group_b = np.repeat(np.arange(len(n_a)), n_a), np.repeat(np.arange(len(n_b)), n_b)
     last_group = np.searchsorted(cut_a, np.cumsum(a.sizes) - 1)
     n_groups = np.diff(last_group, prepend=-1)
 
     # Each token with the sign after it, in the order of the groups.
-    signs = [f"{i}{sign}" for sign in ",|" for i in range(len(raw_a))] + [f"{i}{sign}" for sign in ",;" for i in range(len(raw_b))]
+    signs = [f"{i}{sign}" for sign in ",|" for i in range(len(sizes_a))] + [f"{i}{sign}" for sign in ",;" for i in range(len(sizes_b))]
     written = np.zeros(len(a.ids) + len(b.ids), np.int64)
     is_last = np.zeros(len(a.ids), np.int64)
-    is_last[cut_a] = len(raw_a)
+    is_last[cut_a] = len(sizes_a)
     written[np.arange(len(a.ids)) + (cut_b + 1 - n_b)[group_a]] = a.ids + is_last
     is_last = np.zeros(len(b.ids), np.int64)
-    is_last[cut_b] = len(raw_b)
-    written[np.arange(len(b.ids)) + (cut_a + 1)[group_b]] = b.ids + is_last + 2 * len(raw_a)
+    is_last[cut_b] = len(sizes_b)
+    written[np.arange(len(b.ids)) + (cut_a + 1)[group_b]] = b.ids + is_last + 2 * len(sizes_a)
     stops = np.cumsum(a.sizes + b.sizes).tolist()
     groups = ["".join([signs[i] for i in written[start:stop].tolist()])[:-1] for start, stop in zip([0, *stops], stops)]
 
@@ -213,7 +232,7 @@ def align_tokens(docs: DataFrame, spec: str | None = None, model: bytes | None =
                 whole &= _is_whole(tokens, encoder.raw, [t.encode() for t in texts])
                 both.append(tokens)
             a, b = (Tokens(t.ids[np.repeat(whole, t.sizes)].astype(np.int64), t.sizes[whole]) for t in both)
-            found = align(a, b, encoders[0].raw, encoders[1].raw)
+            found = align(a, b, encoders[0].raw.sizes, encoders[1].raw.sizes)
             spread = np.zeros((4, len(texts)), np.int64)
             n_links = np.bincount(found.text, found.times, minlength=len(a.sizes))
             spread[:, whole] = [a.sizes, b.sizes, found.n_groups, n_links]
