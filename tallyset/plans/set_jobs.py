@@ -307,6 +307,26 @@ UNION ALL SELECT 'markers', concat(token, chr(9), CASE WHEN b THEN '-1' ELSE '0'
 PUBLISHED = ("union", "intersection", "difference", "markers")
 
 
+def write_results(counts: DataFrame, outputs: dict[str, str], num_shards: int | None = None) -> None:
+    """Write the results named in ``outputs`` (some of `PUBLISHED`) from the counts of each token in A and B.
+
+    ``counts`` (``token, a_cnt, b_cnt``) is read once per result, so it should be stored.
+    """
+    marker = F.when(F.col("b_cnt") > 0, "-1").otherwise("0")
+    for name, location in outputs.items():
+        match name:
+            case "union":
+                write_key_values(counts.withColumn("cnt", F.col("a_cnt") + F.col("b_cnt")), location, "cnt", num_shards)
+            case "intersection":
+                write_keys(counts.where("a_cnt > 0 AND b_cnt > 0"), location, num_shards)
+            case "difference":
+                write_keys(counts.where("b_cnt = 0"), location, num_shards)
+            case "markers":
+                write_key_values(counts.withColumn("marker", marker), location, "marker", num_shards)
+            case _:
+                raise ValueError(f"no result is called {name!r}")
+
+
 def publish_set_results(
     spark: SparkSession, folder: str, outputs: dict[str, str] | None = None, num_shards: int | None = None
 ) -> DataFrame:
@@ -328,10 +348,6 @@ def publish_set_results(
         check_output_location(location, [stored])
     counts_tagged(side_tokens(spark, folder)).write.parquet(stored)
     counts = spark.read.parquet(stored)
-    write_key_values(counts.withColumn("cnt", F.col("a_cnt") + F.col("b_cnt")), outputs["union"], "cnt", num_shards)
-    write_keys(counts.where("a_cnt > 0 AND b_cnt > 0"), outputs["intersection"], num_shards)
-    write_keys(counts.where("b_cnt = 0"), outputs["difference"], num_shards)
-    marker = F.when(F.col("b_cnt") > 0, "-1").otherwise("0")
-    write_key_values(counts.withColumn("marker", marker), outputs["markers"], "marker", num_shards)
+    write_results(counts, outputs, num_shards)
     lines = [_raw_lines(spark, outputs[name]).select(F.lit(name).alias("result"), "line") for name in PUBLISHED]
     return reduce(DataFrame.unionAll, lines)
