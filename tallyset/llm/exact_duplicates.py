@@ -197,9 +197,8 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows that share id and text are one row.
     """
-    groups = duplicate_groups(stored_digests(docs)).select(
-        F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep"), F.col("n_chars").alias("_size")
-    )
-    marked = docs.withColumn("_digest", text_digest(F.col("text")))
-    best = F.col("doc_id").eqNullSafe(F.col("_keep")) & (F.coalesce(F.length("text"), F.lit(0)) == F.col("_size"))
-    return marked.join(groups, "_digest").where(best).dropDuplicates(["_digest"]).select(*docs.columns)
+    groups = duplicate_groups(stored_digests(docs)).select("digest", "keep_id", "n_chars")
+    # The given columns travel in one, so that no name of theirs can clash.
+    marked = docs.select(F.struct("*").alias("row"), text_digest(F.col("text")).alias("digest")).join(groups, "digest")
+    best = F.col("row.doc_id").eqNullSafe(F.col("keep_id")) & (F.coalesce(F.length("row.text"), F.lit(0)) == F.col("n_chars"))
+    return marked.where(best).dropDuplicates(["digest"]).select("row.*")

@@ -157,8 +157,9 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     The row with the smallest id stays; of rows that share this id, one with the smallest fingerprint.
     """
-    marked = stored(docs.withColumn("_fingerprint", fingerprint(F.col("text"))), "marked")
-    groups = near_duplicate_groups(marked.select("doc_id", F.col("_fingerprint").alias("fingerprint")))
-    kept = groups.where("fingerprint = keep").select(F.col("fingerprint").alias("_fingerprint"), F.col("component_id").alias("_id"))
-    first = F.col("doc_id").eqNullSafe(F.col("_id"))
-    return marked.join(kept, "_fingerprint").where(first).dropDuplicates(["_fingerprint"]).select(*docs.columns)
+    # The given columns travel in one, so that no name of theirs can clash.
+    marked = stored(docs.select(F.struct("*").alias("row"), fingerprint(F.col("text")).alias("fingerprint")), "marked")
+    groups = near_duplicate_groups(marked.select("row.doc_id", "fingerprint"))
+    kept = groups.where("fingerprint = keep").select("fingerprint", F.col("component_id").alias("first"))
+    found = marked.join(kept, "fingerprint").where(F.col("row.doc_id").eqNullSafe(F.col("first")))
+    return found.dropDuplicates(["fingerprint"]).select("row.*")

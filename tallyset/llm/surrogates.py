@@ -29,7 +29,7 @@ PATTERNS = {
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
     # Ten digits with or without a leading 1; then an area code with a leading 0, and five pairs.
     r"|(?<![\d+]|\d[.-])(?:1[ .-])?(?:\d{3}[ .-]\d{3}[.-]|[2-9]\d{2} [2-9]\d{2} )\d{4}(?!-?\d)"
-    r"|(?<![\d+]|\d[.-])(?=\(?0(?:[ /)-]{0,2}\d){8,11}(?!\d))(?:0[1-9]\d{0,3}[ /-]|\(0[1-9]\d{0,3}\) ?)\d{3,8}(?:[ -]\d{2,5}){0,2}(?!-?\d)"
+    r"|(?<![\d+]|\d[.-])(?=(?:0[1-9]\d{0,3}[ /-]|\(0[1-9]\d{0,3}\) ?)\d{3})\(?0(?:[ /)-]{0,2}\d){8,11}(?!-?\d)"
     r"|(?<![\d+]|\d[.-])0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})(?![.-]?\d)",
     "card": r"(?<![\d.+-])\d(?:[ -]?\d){12,18}(?![\d])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
@@ -44,7 +44,7 @@ OTHER_TITLES = "Dr|Prof"
 NAME = r"\p{Lu}(?:[\p{L}\p{M}]+|['’][\p{L}\p{M}]{2,})(?:['’-]\p{Lu}[\p{L}\p{M}]+)*"
 INITIALS = r"(?:\p{Lu}\. ?)*"
 #: Every text with personal data has a match of this much cheaper pattern.
-HINT = rf"[0-9@]|\b(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES})\b\.? \p{{Lu}}"
+HINT = rf"[0-9@]|(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES})\.? \p{{Lu}}"
 ADDRESSED = rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES})\.? {INITIALS}{NAME}(?: {INITIALS}{NAME})?(?!\p{{L}})"
 
 #: Syllables and endings that surrogate names are built from, by script.
@@ -93,6 +93,8 @@ OTHER_ALPHABETS = {
 }
 #: Draws after which surrogates get longer: there may be more values of a form than it has surrogates.
 DRAWS = 3
+#: Passes in a row that may settle no value before the search is given up.
+IDLE = 12
 
 
 def _people(text: Column) -> Column:
@@ -109,27 +111,27 @@ def _people(text: Column) -> Column:
     return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(ADDRESSED), F.lit(0)), parts))
 
 
-def _marked(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_pattern``, which finds all personal data of the row, and ``_found``, its kinds and values in order.
+def _marked(rows: DataFrame) -> DataFrame:
+    """``rows`` (``row``, ``text``) with ``pattern``, which finds all personal data of the text, and ``found``, its kinds and values in order.
 
     A name given with a title is also found where it stands alone in the same text, and so are initials before it.
     """
-    people = docs.withColumn("_people", _people(F.col("text")))
+    people = rows.withColumn("people", _people(F.col("text")))
     # A name comes before those that it starts with.
-    names = F.concat(F.lit("(?:"), F.array_join(F.sort_array(F.array_distinct(F.col("_people.value")), asc=False), "|"), F.lit(r")(?!\p{L})"))
+    names = F.concat(F.lit("(?:"), F.array_join(F.sort_array(F.array_distinct(F.col("people.value")), asc=False), "|"), F.lit(r")(?!\p{L})"))
     initial = F.concat(F.lit(rf"|(?<!\p{{L}})\p{{Lu}}(?=\. ?{INITIALS}"), names, F.lit(")"))
-    pattern = F.when(F.size("_people") > 0, F.concat(F.lit(FOUND + r"|(?<!\p{L})"), names, initial)).otherwise(F.lit(FOUND))
+    pattern = F.when(F.size("people") > 0, F.concat(F.lit(FOUND + r"|(?<!\p{L})"), names, initial)).otherwise(F.lit(FOUND))
 
     def kind(value: Column) -> Column:
-        named = F.element_at(F.filter("_people", lambda p: p["value"] == value), 1)["kind"]
+        named = F.element_at(F.filter("people", lambda p: p["value"] == value), 1)["kind"]
         found = F.when(value.rlike(r"^\p{Lu}$"), "initial").when(value.rlike(r"^[^\d@]+$"), named)
         for name, one in PATTERNS.items():
             found = found.when(value.rlike(f"^(?:{one})$"), name)
-        return found
+        return F.coalesce(found, F.lit("other"))
 
-    hits = F.regexp_extract_all("text", "_pattern", F.lit(0))
+    hits = F.regexp_extract_all("text", "pattern", F.lit(0))
     found = F.transform(hits, lambda v: F.struct(kind(v).alias("kind"), v.alias("value")))
-    return people.withColumn("_pattern", pattern).withColumn("_found", F.coalesce(found, F.array().cast("array<struct<kind:string,value:string>>"))).drop("_people")
+    return people.withColumn("pattern", pattern).withColumn("found", F.coalesce(found, F.array().cast("array<struct<kind:string,value:string>>"))).drop("people")
 
 
 def _draw(stream: Column, place: Column, choices: Column | int) -> Column:
@@ -209,11 +211,12 @@ def surrogate_table(entities: DataFrame, key: str = KEY) -> DataFrame:
     """One ``surrogate`` for each distinct ``kind`` and ``value``, none of them shared or a value that occurs.
 
     Values whose surrogate clashes draw again until none does; only they take part in further passes.
-    Initials only have to change: there are no more of them than letters.
+    Initials only have to change: there are no more of them than letters.  Raises an error if no more values
+    can be settled.
     """
     entities = stored(entities.select("kind", "value").distinct(), "entities")
     originals = entities.select(F.col("value").alias("surrogate")).distinct()
-    pending, settled, attempt = entities, None, 0
+    pending, settled, attempt, idle = entities, None, 0, 0
     while True:
         drawn = stored(pending.withColumn("attempt", F.lit(attempt)).withColumn("surrogate", _surrogate(key)), "drawn")
         free = drawn.where("kind <> 'initial'").join(originals, "surrogate", "left_anti")
@@ -226,6 +229,9 @@ def surrogate_table(entities: DataFrame, key: str = KEY) -> DataFrame:
         pending = drawn.select("kind", "value").join(won, ["kind", "value"], "left_anti")
         if pending.isEmpty():
             return settled
+        idle = idle + 1 if won.isEmpty() else 0
+        if idle == IDLE:
+            raise RuntimeError(f"no surrogate is left for values such as {pending.first().asDict()['kind']!r} ones")
         attempt += 1
 
 
@@ -237,22 +243,21 @@ def replace_personal_data(docs: DataFrame, key: str = KEY) -> DataFrame:
     distinct list.
     """
     hinted = F.coalesce(F.col("text").rlike(HINT), F.lit(False))
-    some = F.size("_found") > 0
+    some = F.size("found") > 0
+    # The given columns travel in one, so that no name of theirs can clash.
+    marked = _marked(docs.where(hinted).select(F.struct("*").alias("row"), F.col("text").alias("text")))
     # Texts that hold nothing after all get keys of their own, so that they spread over all tasks.
-    marked = _marked(docs.where(hinted)).withColumn(
-        "_list", F.when(some, F.sha2(F.to_json("_found"), 256)).otherwise(F.xxhash64("text").cast("string"))
-    )
+    marked = marked.withColumn("list", F.when(some, F.sha2(F.to_json("found"), 256)).otherwise(F.xxhash64("text").cast("string")))
     marked = stored(marked, "marked")
-    lists = marked.where(some).groupBy("_list").agg(F.first("_found").alias("_found"))
-    lists = stored(lists.select("_list", F.posexplode("_found").alias("place", "entity")).select("_list", "place", "entity.*"), "mentions")
+    lists = marked.where(some).groupBy("list").agg(F.first("found").alias("found"))
+    lists = stored(lists.select("list", F.posexplode("found").alias("place", "entity")).select("list", "place", "entity.*"), "mentions")
     chosen = lists.join(surrogate_table(lists, key), ["kind", "value"])
-    chosen = chosen.groupBy("_list").agg(F.sort_array(F.collect_list(F.struct("place", "surrogate")))["surrogate"].alias("_new"))
-    between = F.split("text", F.col("_pattern"), -1)
-    woven = F.flatten(F.zip_with(between, F.col("_new"), lambda old, new: F.array(old, F.coalesce(new, F.lit("")))))
-    changed = marked.join(chosen, "_list", "left").withColumn(
-        "text", F.when(F.col("_new").isNull(), F.col("text")).otherwise(F.array_join(woven, ""))
-    )
-    return docs.where(~hinted).unionByName(changed.select(*docs.columns))
+    chosen = chosen.groupBy("list").agg(F.sort_array(F.collect_list(F.struct("place", "surrogate")))["surrogate"].alias("new"))
+    between = F.split("text", F.col("pattern"), -1)
+    woven = F.flatten(F.zip_with(between, F.col("new"), lambda old, new: F.array(old, F.coalesce(new, F.lit("")))))
+    text = F.when(F.col("new").isNull(), F.col("text")).otherwise(F.array_join(woven, ""))
+    changed = marked.join(chosen, "list", "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return docs.where(~hinted).unionByName(changed)
 
 
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
