@@ -43,6 +43,13 @@ def read_log(spark: SparkSession, table: str, schema: str) -> DataFrame:
         raise
 
 
+def read_batch(spark: SparkSession, table: str, batch_id: int, schema: str) -> DataFrame:
+    """The rows that one micro-batch stored; none for a batch before the first."""
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table}/batch_id={batch_id}")
+
+
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     """The most recent stored row of each key (largest ``batch_id``)."""
     cols = [c for c in log.columns if c not in keys and c != "batch_id"]
