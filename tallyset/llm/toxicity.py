@@ -2,8 +2,9 @@
 
 A cumulative-link model has one weight per term and one threshold per severity grade: the log odds that
 a text is worse than grade k are ``score - threshold[k]``, with the same score for every k.  The terms
-are all words that a few labelled rows hold and that are more frequent in toxic ones, and a text's features
-are their counts.  The ridge penalty weighs them: the less a word's frequencies differ, the more a weight costs.
+are all words, and beginnings of words, that a few labelled rows hold and that are more frequent in toxic ones:
+a beginning stands for all forms of a word, also those that no labelled row has.  A text's features are the
+counts of its terms.  The ridge penalty weighs them: the less a word's frequencies differ, the more a weight costs.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +33,8 @@ TIED = 28.0
 SEVERE_TERMS = 3
 #: Share of the probability that must lie above grade 0 to reject a text.
 REJECT = 0.5
+#: Letters of the beginning of a word.
+BEGINNING = 4
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -40,6 +43,14 @@ def words_of(text: str) -> Iterator[str]:
     return map(re.Match.group, WORD.finditer(text.lower()))
 
 
+def terms_of(text: str) -> Iterator[str]:
+    """Each word, and the beginning of each longer one with a ``*``."""
+    for word in words_of(text):
+        yield word
+        if len(word) > BEGINNING:
+            yield word[:BEGINNING] + "*"
+
+
 @dataclass(frozen=True)
 class OrdinalModel:
     """``weights`` by term, and ascending ``thresholds``: one fewer than there are grades."""
@@ -49,21 +60,48 @@ class OrdinalModel:
 
     def above(self, text: str) -> list[float]:
         """The probability that the text is worse than grade 0, 1, ..."""
-        counts = Counter(w for w in words_of(text) if w in self.weights)
+        counts = Counter(w for w in terms_of(text) if w in self.weights)
         score = sum(self.weights[w] * np.log1p(n) for w, n in counts.items())
         return [float(1 / (1 + np.exp(t - score))) for t in self.thresholds]
 
 
+def minimum(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int = 500, memory: int = 10) -> np.ndarray:
+    """Where ``loss`` (value and slope) is least, by steps that learn its curvature from the latest slopes."""
+    at, (now, slope) = start, loss(start)
+    moves: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(steps):
+        way, shares = -slope, []
+        for move, bend in reversed(moves):
+            shares.append(move @ way / (move @ bend))
+            way = way - shares[-1] * bend
+        way = way * (moves[-1][0] @ moves[-1][1] / (moves[-1][1] @ moves[-1][1]) if moves else 1 / max(np.abs(slope).sum(), 1e-12))
+        for (move, bend), share in zip(moves, reversed(shares), strict=True):
+            way = way + move * (share - bend @ way / (move @ bend))
+        size, fall = 1.0, slope @ way
+        while (after := loss(at + size * way))[0] > now + 1e-4 * size * fall and size > 1e-12:
+            size /= 2
+        if after[0] >= now:
+            break
+        move, bend = size * way, after[1] - slope
+        done = now - after[0] < 1e-9 * max(abs(now), 1)
+        at, now, slope = at + move, *after
+        if done:
+            break
+        if move @ bend > 1e-12:
+            moves = [*moves, (move, bend)][-memory:]
+    return at
+
+
 def fit_ordinal(features: Iterable[dict[str, float]], grades: np.ndarray, n_grades: int, ridge: float = 0.05) -> OrdinalModel:
-    """Maximum likelihood with a ridge penalty, by gradient steps of a size that adapts."""
-    place, row, col, value, n = {}, array("q"), array("q"), array("d"), 0
+    """Maximum likelihood with a ridge penalty."""
+    place, row, col, value, n = {}, array("i"), array("i"), array("f"), 0
     for n, feature in enumerate(features, 1):
         for term, amount in feature.items():
             row.append(n - 1)
             col.append(place.setdefault(term, len(place)))
             value.append(amount)
     terms, k = list(place), n_grades - 1
-    row, col, value = np.array(row), np.array(col), np.array(value)
+    row, col, value = np.asarray(row), np.asarray(col), np.asarray(value)
     worse = grades[:, None] > np.arange(k)
     # Ordered thresholds: the first one, then logarithms of the gaps.
     share = [(worse[:, j].sum() + 0.5) / (n + 1) for j in range(k)]
@@ -83,32 +121,22 @@ def fit_ordinal(features: Iterable[dict[str, float]], grades: np.ndarray, n_grad
         slope = np.concatenate([np.bincount(col, by_score[row] * value, minlength=len(terms)) + ridge * weights, by_gap[:1], by_gap[1:] * gaps])
         return -np.log(chance).sum() + ridge / 2 * weights @ weights, slope
 
-    step, (now, slope) = 1.0 / max(n, 1), loss(params)
-    for _ in range(3000):
-        after, after_slope = loss(params - step * slope)
-        if after > now:
-            step /= 2
-            if step < 1e-12:
-                break
-            continue
-        done = now - after < 1e-9 * max(abs(now), 1)
-        params, now, slope, step = params - step * slope, after, after_slope, step * 1.3
-        if done:
-            break
+    params = minimum(loss, params)
     first, gaps = params[len(terms)], np.exp(np.minimum(params[len(terms) + 1 :], 5))
     thresholds = first + np.concatenate([[0], np.cumsum(gaps)])
     return OrdinalModel(dict(zip(terms, params[: len(terms)].tolist(), strict=True)), tuple(thresholds.tolist()))
 
 
 def toxic_terms(texts: DataFrame) -> dict[str, tuple[float, bool]]:
-    """Words more frequent in toxic texts, from rows of ``text`` and ``toxic``.
+    """Terms more frequent in toxic texts, from rows of ``text`` and ``toxic``.
 
-    Each comes with the logarithm of how much more frequent it is, and whether chance is ruled out.
+    Each comes with the logarithm of how much more frequent it is, and whether it is a word and chance is
+    ruled out.
     """
 
     @F.pandas_udf("array<string>")
     def distinct(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: sorted(set(words_of(t))))
+        return texts.map(lambda t: sorted(set(terms_of(t))))
 
     n, positive = texts.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     if not positive or positive == n:
@@ -120,8 +148,9 @@ def toxic_terms(texts: DataFrame) -> dict[str, tuple[float, bool]]:
     part = lambda seen, among: F.when(seen > 0, seen * F.log(seen * n / ((a + b) * among))).otherwise(0.0)
     absent = lambda seen, among: F.when(among > seen, (among - seen) * F.log((among - seen) * n / ((n - a - b) * among))).otherwise(0.0)
     ratio = 2 * (part(a, p) + part(b, q) + absent(a, p) + absent(b, q))
+    is_tied = (ratio > TIED) & ~F.endswith("word", F.lit("*"))
     more = F.log((a + 0.5) / (p + 1) / ((b + 0.5) / (q + 1)))
-    terms = counts.where(a + b >= TERM_ROWS).select("word", more.alias("more"), (ratio > TIED).alias("tied")).where("more > 0")
+    terms = counts.where(a + b >= TERM_ROWS).select("word", more.alias("more"), is_tied.alias("tied")).where("more > 0")
     # The sample is bounded, and so are its words.
     return {r.word: (r.more, r.tied) for r in terms.orderBy("word").collect()}
 
@@ -152,7 +181,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
 
     @F.pandas_udf("binary")
     def found(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: np.array(sorted(Counter(place[w] for w in words_of(t) if w in place).items()), np.int32).tobytes())
+        return texts.map(lambda t: np.array(sorted(Counter(place[w] for w in terms_of(t) if w in place).items()), np.int32).tobytes())
 
     # Numbers of terms and their counts: the words themselves would fill the driver.
     rows = sorted((r["toxic"], bytes(r["terms"])) for r in sample.select("toxic", found("text").alias("terms")).toLocalIterator())
@@ -176,7 +205,11 @@ def severity(text: Column, model: OrdinalModel) -> Column:
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected severity of every document (0 clean to 2 severe), and whether it is toxic."""
+    """Expected severity of every document (0 clean to 2 severe), and whether it is toxic.
+
+    The given labels hold no grades: what counts as severe follows from the number of telling words, so the
+    severity partly mirrors the model itself.
+    """
     docs = read_table(spark, folder, "documents")
     model = fit_toxicity(docs, read_table(spark, folder, "labels"))
     scored = docs.select("doc_id", severity(F.col("text"), model).alias("s"))
