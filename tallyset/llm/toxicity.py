@@ -9,10 +9,13 @@ counts of its terms.  The ridge penalty weighs them: the less a word's frequenci
 
 from __future__ import annotations
 
+import functools
+import itertools
+import math
 import re
 from array import array
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +38,8 @@ SEVERE_TERMS = 3
 REJECT = 0.5
 #: Letters of the beginning of a word.
 BEGINNING = 4
+#: Words that a task remembers, and counts at a time.
+REMEMBERED = 100_000
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -51,6 +56,22 @@ def terms_of(text: str) -> Iterator[str]:
             yield word[:BEGINNING] + "*"
 
 
+class TermCounter:
+    """Counts the ``terms`` in texts; remembers which ones the latest words stand for."""
+
+    def __init__(self, terms: Container[str]):
+        self.known = functools.lru_cache(maxsize=REMEMBERED)(lambda word: tuple(t for t in terms_of(word) if t in terms))
+
+    def __call__(self, text: str) -> Counter:
+        words, counts = words_of(text), Counter()
+        # A very long text is counted in parts.
+        while part := Counter(itertools.islice(words, REMEMBERED)):
+            for word, n in part.items():
+                for term in self.known(word):
+                    counts[term] += n
+        return counts
+
+
 @dataclass(frozen=True)
 class OrdinalModel:
     """``weights`` by term, and ascending ``thresholds``: one fewer than there are grades."""
@@ -58,11 +79,12 @@ class OrdinalModel:
     weights: dict[str, float]
     thresholds: tuple[float, ...]
 
-    def above(self, text: str) -> list[float]:
-        """The probability that the text is worse than grade 0, 1, ..."""
-        counts = Counter(w for w in terms_of(text) if w in self.weights)
-        score = sum(self.weights[w] * np.log1p(n) for w, n in counts.items())
-        return [float(1 / (1 + np.exp(t - score))) for t in self.thresholds]
+    def above(self, texts: Iterable[str]) -> Iterator[list[float]]:
+        """The probability that each text is worse than grade 0, 1, ..."""
+        count = TermCounter(self.weights)
+        for text in texts:
+            score = sum(self.weights[term] * math.log1p(n) for term, n in sorted(count(text).items()))
+            yield [float(1 / (1 + np.exp(t - score))) for t in self.thresholds]
 
 
 def minimum(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int = 500, memory: int = 10) -> np.ndarray:
@@ -181,7 +203,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
 
     @F.pandas_udf("binary")
     def found(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: np.array(sorted(Counter(place[w] for w in terms_of(t) if w in place).items()), np.int32).tobytes())
+        count = TermCounter(place)
+        return texts.map(lambda t: np.array(sorted((place[w], n) for w, n in count(t).items()), np.int32).tobytes())
 
     # Numbers of terms and their counts: the words themselves would fill the driver.
     rows = sorted((r["toxic"], bytes(r["terms"])) for r in sample.select("toxic", found("text").alias("terms")).toLocalIterator())
@@ -198,7 +221,7 @@ def severity(text: Column, model: OrdinalModel) -> Column:
 
     @F.pandas_udf("expected double, chance double")
     def score(texts: pd.Series) -> pd.DataFrame:
-        above = [model.above(t) for t in texts]
+        above = [*model.above(texts)]
         return pd.DataFrame({"expected": [sum(p) for p in above], "chance": [p[0] for p in above]}, dtype="float64")
 
     return score(F.coalesce(text, F.lit("")))
