@@ -122,9 +122,10 @@ def test_approximate_answers_within_bounds(spark, sf001):
 
 
 def test_minhash_pairs_match_exact_pairs(spark, sf001):
-    exact = {(r.a_file, r.b_file): r.jaccard for r in sketch_jobs.similar_file_pairs(spark, sf001).collect()}
+    close = {(r.a_file, r.b_file): r.jaccard for r in sketch_jobs.similar_file_pairs(spark, sf001, 0.7).collect()}
+    exact = {pair for pair, jaccard in close.items() if jaccard >= 0.8}
     approx = {(r.a_file, r.b_file): r.est_jaccard for r in sketch_jobs.approx_similar_file_pairs(spark, sf001).collect()}
-    assert all(exact.get(k, 0) >= 0.7 or v >= 0.7 for k, v in approx.items())
+    assert all(k in close and abs(close[k] - v) <= 0.1 for k, v in approx.items())
     assert sum(k in approx for k in exact) >= 0.95 * len(exact)
 
 
