@@ -87,30 +87,36 @@ class OrdinalModel:
             yield [float(1 / (1 + np.exp(t - score))) for t in self.thresholds]
 
 
+def _dot(a: np.ndarray, b: np.ndarray) -> float:
+    """Without the linear algebra library, whose threads wait for each other on a busy machine."""
+    return float((a * b).sum())
+
+
 def minimum(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int = 500, memory: int = 10) -> np.ndarray:
     """Where ``loss`` (value and slope) is least, by steps that learn its curvature from the latest slopes."""
     at, (now, slope) = start, loss(start)
-    moves: list[tuple[np.ndarray, np.ndarray]] = []
+    # Each move with the change of the slope along it, and their product.
+    moves: list[tuple[np.ndarray, np.ndarray, float]] = []
     for _ in range(steps):
         way, shares = -slope, []
-        for move, bend in reversed(moves):
-            shares.append(move @ way / (move @ bend))
+        for move, bend, product in reversed(moves):
+            shares.append(_dot(move, way) / product)
             way = way - shares[-1] * bend
-        way = way * (moves[-1][0] @ moves[-1][1] / (moves[-1][1] @ moves[-1][1]) if moves else 1 / max(np.abs(slope).sum(), 1e-12))
-        for (move, bend), share in zip(moves, reversed(shares), strict=True):
-            way = way + move * (share - bend @ way / (move @ bend))
-        size, fall = 1.0, slope @ way
+        way = way * (moves[-1][2] / _dot(moves[-1][1], moves[-1][1]) if moves else 1 / max(np.abs(slope).sum(), 1e-12))
+        for (move, bend, product), share in zip(moves, reversed(shares), strict=True):
+            way = way + move * (share - _dot(bend, way) / product)
+        size, fall = 1.0, _dot(slope, way)
         while (after := loss(at + size * way))[0] > now + 1e-4 * size * fall and size > 1e-12:
             size /= 2
         if after[0] >= now:
             break
         move, bend = size * way, after[1] - slope
-        done = now - after[0] < 1e-9 * max(abs(now), 1)
+        done = now - after[0] < 1e-5 * max(abs(now), 1)
         at, now, slope = at + move, *after
         if done:
             break
-        if move @ bend > 1e-12:
-            moves = [*moves, (move, bend)][-memory:]
+        if (product := _dot(move, bend)) > 1e-12:
+            moves = [*moves, (move, bend, product)][-memory:]
     return at
 
 
@@ -141,7 +147,7 @@ def fit_ordinal(features: Iterable[dict[str, float]], grades: np.ndarray, n_grad
         by_cut = np.bincount(grades, -up, minlength=k + 1)[:k] + np.bincount(grades, low, minlength=k + 1)[1:]
         by_gap = np.cumsum(by_cut[::-1])[::-1]
         slope = np.concatenate([np.bincount(col, by_score[row] * value, minlength=len(terms)) + ridge * weights, by_gap[:1], by_gap[1:] * gaps])
-        return -np.log(chance).sum() + ridge / 2 * weights @ weights, slope
+        return -np.log(chance).sum() + ridge / 2 * _dot(weights, weights), slope
 
     params = minimum(loss, params)
     first, gaps = params[len(terms)], np.exp(np.minimum(params[len(terms) + 1 :], 5))
