@@ -30,7 +30,7 @@ from tallyset.llm.sentence_pieces import MARK, UnigramEncoder
 from tallyset.sources.tables import read_table
 
 #: Bytes of text in a part.
-PART_BYTES = 2_500_000
+PART_BYTES = 1_500_000
 #: An id of the second vocabulary takes so many bits in the number of a pair.
 ID_BITS = 24
 
@@ -152,6 +152,12 @@ def _counted(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.nd
     return keys[first], np.add.reduceat(weights[order], first) if len(first) else weights
 
 
+@functools.lru_cache(maxsize=2)
+def _signs(n_a: int, n_b: int) -> list[str]:
+    """Each id with the sign after it: within a group and at its end, for the first vocabulary and then for the second."""
+    return [f"{i}{sign}" for signs, n in ((",|", n_a), (",;", n_b)) for sign in signs for i in range(n)]
+
+
 class Alignment(NamedTuple):
     n_groups: np.ndarray
     groups: list[str]  #: ids of each group as ``a1,a2|b1``, with ``;`` between groups
@@ -173,7 +179,7 @@ def align(a: Tokens, b: Tokens, sizes_a: np.ndarray, sizes_b: np.ndarray) -> Ali
     n_groups = np.diff(last_group, prepend=-1)
 
     # Each token with the sign after it, in the order of the groups.
-    signs = [f"{i}{sign}" for sign in ",|" for i in range(len(sizes_a))] + [f"{i}{sign}" for sign in ",;" for i in range(len(sizes_b))]
+    signs = _signs(len(sizes_a), len(sizes_b))
     written = np.zeros(len(a.ids) + len(b.ids), np.int64)
     is_last = np.zeros(len(a.ids), np.int64)
     is_last[cut_a] = len(sizes_a)
