@@ -212,8 +212,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
         count = TermCounter(place)
         return texts.map(lambda t: np.array(sorted((place[w], n) for w, n in count(t).items()), np.int32).tobytes())
 
-    # Numbers of terms and their counts: the words themselves would fill the driver.
-    rows = sorted((r["toxic"], bytes(r["terms"])) for r in sample.select("toxic", found("text").alias("terms")).toLocalIterator())
+    # Numbers of terms and their counts: the words themselves would fill the driver.  Stored, as an iterator works on one task at a time.
+    counted = stored(sample.select("toxic", found("text").alias("terms")), "term-counts")
+    rows = sorted((r["toxic"], bytes(r["terms"])) for r in counted.toLocalIterator())
     pairs = lambda data: np.frombuffer(data, np.int32).reshape(-1, 2).tolist()
     features = ({words[i]: float(np.log1p(n)) * terms[words[i]][0] for i, n in pairs(data)} for _, data in rows)
     grades = np.array([toxic and 1 + (sum(terms[words[i]][1] for i, _ in pairs(data)) >= SEVERE_TERMS) for toxic, data in rows], np.int64)
