@@ -121,23 +121,30 @@ def minimum(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.nd
 
 
 def fit_ordinal(features: Iterable[dict[str, float]], grades: np.ndarray, n_grades: int, ridge: float = 0.05) -> OrdinalModel:
-    """Maximum likelihood with a ridge penalty."""
-    place, row, col, value, n = {}, array("i"), array("i"), array("f"), 0
-    for n, feature in enumerate(features, 1):
+    """The model of greatest likelihood with a ridge penalty, from the amount of each term in every text."""
+    place, row, col, value = {}, array("i"), array("i"), array("f")
+    for n, feature in enumerate(features):
         for term, amount in feature.items():
-            row.append(n - 1)
+            row.append(n)
             col.append(place.setdefault(term, len(place)))
             value.append(amount)
-    terms, k = list(place), n_grades - 1
-    row, col, value = np.asarray(row), np.asarray(col), np.asarray(value)
+    weights, thresholds = fit_weights(np.asarray(row), np.asarray(col), np.asarray(value), len(place), grades, n_grades, ridge)
+    return OrdinalModel(dict(zip(place, weights.tolist(), strict=True)), thresholds)
+
+
+def fit_weights(
+    row: np.ndarray, col: np.ndarray, value: np.ndarray, n_terms: int, grades: np.ndarray, n_grades: int, ridge: float = 0.05
+) -> tuple[np.ndarray, tuple[float, ...]]:
+    """Weights of ``n_terms`` terms and the thresholds between grades; text ``row`` has the amount ``value`` of term ``col``."""
+    n, k = len(grades), n_grades - 1
     worse = grades[:, None] > np.arange(k)
     # Ordered thresholds: the first one, then logarithms of the gaps.
     share = [(worse[:, j].sum() + 0.5) / (n + 1) for j in range(k)]
     start = np.array([np.log((1 - s) / s) for s in share])
-    params = np.concatenate([np.zeros(len(terms)), start[:1], np.log(np.maximum(np.diff(start), 1e-2))])
+    params = np.concatenate([np.zeros(n_terms), start[:1], np.log(np.maximum(np.diff(start), 1e-2))])
 
     def loss(params: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, first, gaps = params[: len(terms)], params[len(terms)], np.exp(np.minimum(params[len(terms) + 1 :], 5))
+        weights, first, gaps = params[: n_terms], params[n_terms], np.exp(np.minimum(params[n_terms + 1 :], 5))
         cuts = np.concatenate([[-np.inf], first + np.concatenate([[0], np.cumsum(gaps)]), [np.inf]])
         score = np.bincount(row, weights[col] * value, minlength=n)
         upper, lower = (1 / (1 + np.exp(np.clip(score - cuts[grades + d], -500, 500))) for d in (1, 0))
@@ -146,13 +153,13 @@ def fit_ordinal(features: Iterable[dict[str, float]], grades: np.ndarray, n_grad
         by_score = up - low
         by_cut = np.bincount(grades, -up, minlength=k + 1)[:k] + np.bincount(grades, low, minlength=k + 1)[1:]
         by_gap = np.cumsum(by_cut[::-1])[::-1]
-        slope = np.concatenate([np.bincount(col, by_score[row] * value, minlength=len(terms)) + ridge * weights, by_gap[:1], by_gap[1:] * gaps])
+        slope = np.concatenate([np.bincount(col, by_score[row] * value, minlength=n_terms) + ridge * weights, by_gap[:1], by_gap[1:] * gaps])
         return -np.log(chance).sum() + ridge / 2 * _dot(weights, weights), slope
 
     params = minimum(loss, params)
-    first, gaps = params[len(terms)], np.exp(np.minimum(params[len(terms) + 1 :], 5))
+    first, gaps = params[n_terms], np.exp(np.minimum(params[n_terms + 1 :], 5))
     thresholds = first + np.concatenate([[0], np.cumsum(gaps)])
-    return OrdinalModel(dict(zip(terms, params[: len(terms)].tolist(), strict=True)), tuple(thresholds.tolist()))
+    return params[:n_terms], tuple(thresholds.tolist())
 
 
 def toxic_terms(texts: DataFrame) -> dict[str, tuple[float, bool]]:
@@ -215,12 +222,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
     # Numbers of terms and their counts: the words themselves would fill the driver.  Stored, as an iterator works on one task at a time.
     counted = stored(sample.select("toxic", found("text").alias("terms")), "term-counts")
     rows = sorted((r["toxic"], bytes(r["terms"])) for r in counted.toLocalIterator())
-    pairs = lambda data: np.frombuffer(data, np.int32).reshape(-1, 2).tolist()
-    features = ({words[i]: float(np.log1p(n)) * terms[words[i]][0] for i, n in pairs(data)} for _, data in rows)
-    grades = np.array([toxic and 1 + (sum(terms[words[i]][1] for i, _ in pairs(data)) >= SEVERE_TERMS) for toxic, data in rows], np.int64)
-    model = fit_ordinal(features, grades, 3)
+    is_toxic = np.array([toxic for toxic, _ in rows], np.int64)
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(data) // 8 for _, data in rows])
+    col, times = np.frombuffer(b"".join(data for _, data in rows), np.int32).reshape(-1, 2).T
+    more, tied = (np.array(column) for column in zip(*terms.values(), strict=True))
+    grades = is_toxic * (1 + (np.bincount(row, tied[col], len(rows)) >= SEVERE_TERMS))
+    weights, thresholds = fit_weights(row, col, (np.log1p(times) * more[col]).astype(np.float32), len(words), grades, 3)
     shift = float(np.log((total - toxic) / n_clean / (toxic / n_toxic)))
-    return OrdinalModel({w: v * terms[w][0] for w, v in model.weights.items()}, tuple(t + shift for t in model.thresholds))
+    return OrdinalModel(dict(zip(words, (weights * more).tolist(), strict=True)), tuple(t + shift for t in thresholds))
 
 
 def severity(text: Column, model: OrdinalModel) -> Column:
