@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyset.functions.tokens import line_text
+from tallyset.functions.tokens import line_text, token_array
 from tallyset.operators.aggregates import key_membership, exclusion_marker
 from tallyset.operators.ranking import top_k, top_k_per_group
 from tallyset.operators.setops import (
@@ -326,16 +326,16 @@ FROM tokens GROUP BY ALL
 def token_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Per collection and token, the files and lines containing it and its occurrences.
 
-    Occurrences are first collapsed per line (a line is read by one task,
-    so this happens before any shuffle), then per file within the final
-    aggregate's distinct step.
+    The tokens of a line are sorted within its row, where the first of equal ones stands for the line.  So
+    lines are no keys of any aggregate, and what a task holds grows with the vocabulary of its files.
     """
-    toks = tagged_tokens(spark, folder, None, keep=["line_id", "file_path"]).withColumnRenamed(SIDE, "collection")
-    per_line = toks.groupBy("collection", "token", "file_path", "line_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_line.groupBy("collection", "token").agg(
-        F.count_distinct("file_path").alias("files"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("n").alias("cnt"),
+    lines = lines_of(spark, folder).select("collection", "file_path", F.array_sort(token_array(line_text())).alias("tokens"))
+    is_first = lambda token, i: (i == 0) | (F.get("tokens", i - 1) != token)
+    marked = F.transform("tokens", lambda token, i: F.struct(token.alias("token"), is_first(token, i).alias("is_first")))
+    toks = lines.select("collection", "file_path", F.inline(marked))
+    per_file = toks.groupBy("collection", "token", "file_path").agg(F.count_if("is_first").alias("lines"), F.count(F.lit(1)).alias("cnt"))
+    return per_file.groupBy("collection", "token").agg(
+        F.count("file_path").alias("files"), F.sum("lines").alias("lines"), F.sum("cnt").alias("cnt")
     )
 
 
