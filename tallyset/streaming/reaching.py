@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyset.functions.times import wall_clock
+from tallyset.functions.tokens import line_text, token_array
 from tallyset.operators.tokenize import SIDE
 from tallyset.plans.inputs import TOKENS_SQL
-from tallyset.streaming.common import read_batch, read_log, stream_tokens, write_batch
+from tallyset.streaming.common import read_batch, read_log, write_batch
 
 WITHIN = "60 minutes"
 ALLOWED = "2 hours"
@@ -33,6 +34,13 @@ WHERE a.collection = 'A' AND b.collection = 'B' GROUP BY a.line_id, a.token
 """
 
 
+def line_vocabulary(lines: DataFrame) -> DataFrame:
+    """The tokens of each A and B line, each once, as `WAITING_SCHEMA`; no rows are moved for it."""
+    line_id = F.when(F.col("collection") == "A", F.col("line_id")).alias("line_id")
+    tokens = F.explode(F.array_distinct(token_array(line_text("value", "byte_offset")))).alias("token")
+    return lines.where("collection IN ('A', 'B')").select(F.col("collection").alias(SIDE), line_id, tokens, "written_at")
+
+
 def first_after(waiting: DataFrame, within: str = WITHIN) -> DataFrame:
     """For each A row of ``waiting`` the earliest time at or after its own, up to ``within`` later, when B has the token.
 
@@ -47,7 +55,8 @@ def first_after(waiting: DataFrame, within: str = WITHIN) -> DataFrame:
     later = Window.partitionBy("token", "slot").orderBy(F.desc("written_at"), F.desc(SIDE)).rowsBetween(Window.unboundedPreceding, 0)
     nearest = F.last(F.when(F.col(SIDE) == "B", F.col("written_at")), ignorenulls=True).over(later)
     found = slotted.withColumn("b_written_at", nearest).where((F.col(SIDE) == "A") & (F.col("b_written_at") <= F.col("written_at") + reach))
-    return found.select(F.col("line_id").alias("a_line_id"), "token", "b_written_at")
+    # A line that was delivered twice counts once; its rows are in one slot, so they are together already.
+    return found.select("line_id", "token", "slot", "written_at", "b_written_at").distinct().select(F.col("line_id").alias("a_line_id"), "token", "b_written_at")
 
 
 def start_tokens_reaching_b(
@@ -61,8 +70,7 @@ def start_tokens_reaching_b(
         start = read_batch(spark, f"{table}/progress", batch_id - 1, PROGRESS_SCHEMA).first()
         reached = max((t for t in (start and start[0], batch.agg(F.max("ingested_at")).first()[0]) if t), default=None)
         timely = batch.where((F.col("ingested_at") >= F.col("written_at")) & (F.col("ingested_at") <= F.col("written_at") + late))
-        tokens = stream_tokens(timely, keep=["line_id", "written_at"])
-        tokens = tokens.withColumn("line_id", F.when(F.col(SIDE) == "A", F.col("line_id"))).distinct()
+        tokens = line_vocabulary(timely)
         waiting = read_batch(spark, f"{table}/waiting", batch_id - 1, WAITING_SCHEMA).unionByName(tokens)
         # Nothing that is written before this can still arrive in time.
         edge = wall_clock(reached) - late if reached else F.lit(None).cast("timestamp_ntz")
