@@ -16,6 +16,12 @@ from tallyset.session import fresh_location
 CANDIDATES = 500
 
 
+def _without(held: DataFrame, covered: set) -> DataFrame:
+    """The rows of ``held`` whose item is not ``covered``; they stay where they are, since the items fit in memory."""
+    items = held.sparkSession.createDataFrame([(i,) for i in covered], held.select("item").schema)
+    return held.join(F.broadcast(items), "item", "left_anti")
+
+
 def covering_groups(held: DataFrame, share: float = 0.9) -> DataFrame:
     """Groups that together hold all items of ``held``: ``pick, group, new_items``.
 
@@ -28,7 +34,7 @@ def covering_groups(held: DataFrame, share: float = 0.9) -> DataFrame:
     left, covered, picks = spark.read.parquet(location), set(), []
     while True:
         if covered:
-            left = spark.read.parquet(location).join(spark.createDataFrame([(i,) for i in covered], held.select("item").schema), "item", "left_anti")
+            left = _without(spark.read.parquet(location), covered)
         sizes = left.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
         best = sizes.orderBy(F.desc("n"), "group").limit(CANDIDATES).collect()
         if not best:
@@ -36,7 +42,7 @@ def covering_groups(held: DataFrame, share: float = 0.9) -> DataFrame:
         # No group can add more than this until the next pass.
         most = best[0].n
         close = spark.createDataFrame([(r.group,) for r in best if r.n >= share * most], held.select("group").schema)
-        items = {r.group: set(r.new) for r in left.join(close, "group").groupBy("group").agg(F.collect_set("item").alias("new")).collect()}
+        items = {r.group: set(r.new) for r in left.join(F.broadcast(close), "group").groupBy("group").agg(F.collect_set("item").alias("new")).collect()}
         for row in best:
             new = items.get(row.group, set()) - covered
             if len(new) >= share * most:

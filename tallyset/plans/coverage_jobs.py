@@ -51,6 +51,7 @@ def word_list_covering_files(spark: SparkSession, folder: str) -> DataFrame:
     Files are picked one after another, each adding at least nine tenths of the most that any file could.
     """
     words = clean_lists(token_lists(spark, folder)).select("token").distinct()
-    used = tagged_tokens(spark, folder, None, keep=["file_path"]).select(SIDE, "file_path", "token").distinct().join(words, "token")
+    # Most tokens are on no list: they are dropped before anything is shuffled.  The lists fit in memory, see `covering_groups`.
+    used = tagged_tokens(spark, folder, None, keep=["file_path"]).join(F.broadcast(words), "token").select(SIDE, "file_path", "token").distinct()
     picks = covering_groups(used.select(F.struct(F.col(SIDE).alias("collection"), "file_path").alias("group"), F.col("token").alias("item")))
     return picks.select("pick", "group.*", F.col("new_items").alias("new_words"))

@@ -58,3 +58,12 @@ def test_holders_of_all_items(spark):
     needed = spark.createDataFrame([("g", 1), ("g", 2), ("g", 2), ("h", 3), ("h", None), (None, 4)], "area string, item int")
     held = spark.createDataFrame([("p", 1), ("p", 2), ("p", 2), ("q", 1), ("q", 1), ("q", 3), (None, 3), ("r", None), ("p", 4)], "who string, item int")
     assert sorted(map(tuple, holders_of_all(held, needed, "area", "item", "who").collect())) == [("g", "p", 2), ("h", "q", 1)]
+
+
+def test_a_pass_does_not_shuffle_what_is_left(spark):
+    from tallyset.operators.covering import _without
+
+    held = spark.range(100).selectExpr("id % 7 AS `group`", "CAST(id AS STRING) AS item")
+    left = _without(held, {str(i) for i in range(90)})
+    assert sorted(r.item for r in left.collect()) == [str(i) for i in range(90, 100)]
+    assert "hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
