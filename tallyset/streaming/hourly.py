@@ -6,9 +6,9 @@ where the watermark of a row is the greatest ``written_at`` among rows
 that arrived strictly before it.  Each micro-batch:
 
 1. takes the watermark reached by earlier batches from the progress log,
-2. computes each row's own watermark within the batch (an exclusive
-   running maximum over the batch's distinct arrival times, taken in
-   parallel over range partitions of the arrival time),
+2. finds for each window the arrival after which its rows are late (the
+   first arrival of a row written late enough to close the window), so
+   that lines are not ordered or moved by their arrival,
 3. stores the counts of its non-late rows per window, collection and token,
    each file sorted by window so that Parquet row-group statistics let a
    window filter skip the rest of a large log,
@@ -51,25 +51,40 @@ SELECT window_start, collection, token, count(*) AS cnt FROM t GROUP BY ALL
 """
 
 
-def row_watermarks(batch: DataFrame, start: dt.datetime | None) -> DataFrame:
-    """Each row with ``wm``: the greatest ``written_at`` of rows that arrived strictly before it.
+def window_cutoffs(batch: DataFrame, allowed: dt.timedelta = ALLOWED) -> DataFrame:
+    """One row per hour of event time: ``window_start``, ``cutoff`` and ``reached``.
 
-    ``start`` is the watermark reached before this batch.  The running
-    maximum is taken over the batch's distinct arrival times, one row per
-    time, then joined back.
+    Rows of the window are late if they arrived after ``cutoff``: the first arrival of a row written ``allowed``
+    or more after the window's end (NULL if there is none).  ``reached`` is the greatest ``written_at`` of the window.
     """
-    marks = max_before(batch, "ingested_at", "written_at", "wm")
+    hour = lambda time: F.date_trunc("hour", time).cast("timestamp_ntz")
+    times = batch.groupBy(hour(F.col("written_at")).alias("window_start"), hour(F.col("written_at") - F.lit(allowed)).alias("closes")).agg(
+        F.min("ingested_at").alias("arrived"), F.max("written_at").alias("reached")
+    )
+    # A row closes the windows that start before the hour `closes`.  Times are counted backwards from a fixed
+    # one, so that the earliest arrival among later hours is a running maximum.
+    back = lambda column: wall_clock(dt.datetime(1970, 1, 1)) - F.col(column)
+    windows = times.groupBy("window_start").agg(F.max("reached").alias("reached"))
+    marks = times.select(back("closes").alias("hour"), back("arrived").alias("first")).unionByName(
+        windows.select(back("window_start").alias("hour"), F.lit(None).alias("first"))
+    )
+    # There are as many rows as hours, so one task does.
+    first = max_before(marks, "hour", "first", "first", parts=1)
+    cutoffs = first.select("hour", (wall_clock(dt.datetime(1970, 1, 1)) - F.col("first")).alias("cutoff"))
+    return windows.withColumn("hour", back("window_start")).join(cutoffs, "hour").select("window_start", "cutoff", "reached")
+
+
+def window_counts(batch: DataFrame, cutoffs: DataFrame, start: dt.datetime | None, allowed: dt.timedelta = ALLOWED) -> DataFrame:
+    """Counts of the non-late rows per hour window, collection and token.
+
+    ``cutoffs`` are those of `window_cutoffs`, ``start`` is the watermark reached before this batch.
+    """
+    open_windows = cutoffs.select("window_start", "cutoff")
     if start is not None:
-        marks = marks.withColumn("wm", F.greatest(F.col("wm"), wall_clock(start)))
-    return batch.join(marks, "ingested_at")
-
-
-def window_counts(rows: DataFrame, allowed: dt.timedelta = ALLOWED) -> DataFrame:
-    """Counts of the non-late rows per hour window, collection and token."""
-    start = F.date_trunc("hour", F.col("written_at")).cast("timestamp_ntz")
-    end = start + F.expr("INTERVAL 1 HOUR")
-    late = F.col("wm").isNotNull() & (end <= F.col("wm") - F.lit(allowed))
-    kept = rows.where(~late).withColumn("window_start", start)
+        open_windows = open_windows.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") > wall_clock(start - allowed))
+    rows = batch.withColumn("window_start", F.date_trunc("hour", F.col("written_at")).cast("timestamp_ntz"))
+    # One row per hour is small beside the lines, which stay where they are.
+    kept = rows.join(F.broadcast(open_windows), "window_start").where("ingested_at <= coalesce(cutoff, ingested_at)")
     toks = tokenize(kept, keep=["window_start", "collection"], byte_offset="byte_offset")
     return toks.groupBy("window_start", "collection", "token").agg(F.count(F.lit(1)).alias("cnt"))
 
@@ -84,15 +99,15 @@ def start_hourly_counts(
 ) -> StreamingQuery:
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The batch is read for the watermarks, the counts and its greatest event time.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # Only the cutoffs are kept: they are few, and the lines are read once more for the counts.
+        cutoffs = window_cutoffs(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             prior = read_log(spark, progress, "wm TIMESTAMP_NTZ").where(F.col("batch_id") < batch_id)
             start = prior.agg(F.max("wm")).first()[0]
-            _write_counts(window_counts(row_watermarks(batch, start)), counts, batch_id)
-            reached = batch.agg(F.max("written_at")).first()[0]
+            _write_counts(window_counts(batch, cutoffs, start), counts, batch_id)
+            reached = cutoffs.agg(F.max("reached")).first()[0]
         finally:
-            batch.unpersist()
+            cutoffs.unpersist()
         new_wm = max(w for w in (start, reached) if w is not None) if (start or reached) else None
         if new_wm is not None:
             old_edge = (start - ALLOWED) if start is not None else None
