@@ -32,6 +32,8 @@ ab AS (SELECT token, collection AS side FROM tokens WHERE collection IN ('A', 'B
 
 #: Bytes from which on the lines of a file are not brought together in one task.
 LONG_FILE = 4 << 20
+#: Lines that one task is dealt, about, however many there are.
+LINES_PER_TASK = 50_000
 
 
 def lines_of(spark: SparkSession, folder: str, collections: Sequence[str] | None = None) -> DataFrame:
@@ -56,6 +58,11 @@ def side_tokens(spark: SparkSession, folder: str, collections: Sequence[str] = (
     return tagged_tokens(spark, folder, collections).select("token", SIDE)
 
 
+def tasks_for(lines: DataFrame) -> int:
+    """Tasks among which ``lines`` are dealt: those of a shuffle, and more for a large input, so that none grows with it."""
+    return max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-lines.count() // LINES_PER_TASK))
+
+
 def tokens_per_file(lines: DataFrame) -> DataFrame:
     """How often each token occurs in each file of ``lines``: ``collection, file_path, token, cnt``.
 
@@ -64,9 +71,9 @@ def tokens_per_file(lines: DataFrame) -> DataFrame:
     longer than `LONG_FILE` are tokenized where their lines are, as one file may hold much of the input.
     """
     file = ["collection", "file_path"]
-    lines = lines.select(*file, "byte_offset", "value")
+    tasks, lines = tasks_for(lines), lines.select(*file, "byte_offset", "value")
     long_files = F.broadcast(lines.where(F.col("byte_offset") >= LONG_FILE).select(*file).distinct())
-    parts = lines.join(long_files, file, "left_anti").repartition(*file), lines.join(long_files, file, "left_semi")
+    parts = lines.join(long_files, file, "left_anti").repartition(tasks, *file), lines.join(long_files, file, "left_semi")
     counts = [tokenize(part, keep=file, byte_offset="byte_offset").groupBy(*file, "token").agg(F.count(F.lit(1)).alias("cnt")) for part in parts]
     return counts[0].unionAll(counts[1])
 

@@ -26,7 +26,8 @@ from tallyset.operators.setops import (
     union_counts_tagged,
 )
 from tallyset.operators.tokenize import SIDE, tokenize
-from tallyset.plans.inputs import TOKENS_SQL, lines_of, side_tokens, tagged_tokens
+from tallyset.plans.inputs import TOKENS_SQL, lines_of, side_tokens, tagged_tokens, tasks_for, tokens_per_file
+from tallyset.session import fresh_location
 
 KEY = ["token"]
 
@@ -353,28 +354,22 @@ FROM files LEFT JOIN agg USING (collection, file_path)
 
 
 def file_vocabulary_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Per input file: tokens, distinct tokens, and distinct tokens no other collection has."""
-    toks = tagged_tokens(spark, folder, None, keep=["file_path"]).withColumnRenamed(SIDE, "collection")
-    per_file = toks.groupBy("collection", "file_path", "token").agg(F.count(F.lit(1)).alias("n"))
-    spread_over = (
-        per_file.select("collection", "token").distinct().groupBy("token").agg(F.count(F.lit(1)).alias("nc"))
-    )
-    stats = (
-        per_file.join(spread_over, "token")
-        .groupBy("collection", "file_path")
-        .agg(
-            F.sum("n").alias("tokens"),
-            F.count(F.lit(1)).alias("distinct_tokens"),
-            F.count_if(F.col("nc") == 1).alias("exclusive_tokens"),
-        )
-    )
-    files = lines_of(spark, folder).select("collection", "file_path").distinct()
-    out = files.join(stats, ["collection", "file_path"], "left")
-    return out.select(
-        "collection",
-        "file_path",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("tokens", "distinct_tokens", "exclusive_tokens")],
-    )
+    """Per input file: tokens, distinct tokens, and distinct tokens no other collection has.
+
+    The counts of each file are stored, as they are read for all tokens and again for the exclusive ones.  Only
+    exclusive tokens go back to their files, so what is sent grows with the input and not with files times tasks.
+    """
+    file = ["collection", "file_path"]
+    lines = lines_of(spark, folder)
+    location = fresh_location(spark, "file-vocabularies")
+    tokens_per_file(lines).write.parquet(location)
+    counts, tasks = spark.read.parquet(location), tasks_for(lines)
+    collections = counts.select("token", "collection").distinct().repartition(tasks, "token").groupBy("token").agg(F.count(F.lit(1)).alias("nc"))
+    exclusive = counts.select(*file, "token").repartition(tasks, "token").join(collections.where("nc = 1"), "token", "left_semi")
+    exclusive = exclusive.groupBy(*file).agg(F.count(F.lit(1)).alias("exclusive_tokens"))
+    totals = counts.groupBy(*file).agg(F.sum("cnt").alias("tokens"), F.count(F.lit(1)).alias("distinct_tokens"))
+    out = lines.select(*file).distinct().join(totals, file, "left").join(exclusive, file, "left")
+    return out.select(*file, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("tokens", "distinct_tokens", "exclusive_tokens")])
 
 
 COLLECTION_SUMMARY_SQL = TOKENS_SQL + """,
