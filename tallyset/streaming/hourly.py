streaming_hourly_token_counts: sum and read stored counts only once

Symptom: each micro-batch read the whole log of window counts again, so the rows read grew with the square of the number of batches, and every count was summed again when its window was emitted and when the result was read.
Evidence: over 0.12 GB of lines the sixth batch read 10.8 million stored counts to emit 1.8 million, and the lines of each batch were scanned three times to find the late ones and once to count them.
Fix: the log keeps windows that lie in one batch apart; they are complete as stored, and only windows shared by batches are summed, over the batches that can have them. Late lines are found from one scan. A count log written before this change has another folder layout and can't be continued.
Effect: at 1 GB of input CPU 1661 -> 1448 s, shuffle 9.70 -> 6.69 GB, spill 0.00 -> 0.00 GB, read 14.28 -> 8.98 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 805 -> 285 MB; at 6 GB of input CPU 5781 -> 4658 s, shuffle 46.99 -> 36.25 GB, spill 4.44 -> 0.00 GB, read 79.07 -> 50.88 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 1275 -> 738 MB; with hot keys, at 1 GB of input CPU 1531 -> 1568 s, shuffle 9.70 -> 6.68 GB, spill 0.00 -> 0.00 GB, read 14.23 -> 8.95 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 805 -> 285 MB.

@@ -10,10 +10,11 @@ that arrived strictly before it.  Each micro-batch:
    first arrival of a row written late enough to close the window), so
    that lines are not ordered or moved by their arrival,
 3. stores the counts of its non-late rows per window, collection and token,
-   each file sorted by window so that Parquet row-group statistics let a
-   window filter skip the rest of a large log,
+   apart for windows that lie in this batch as a whole and for those that
+   share their rows with other batches,
 4. emits, once, the windows that no later row can change any more
-   (window end at or before the new watermark minus ``allowed``),
+   (window end at or before the new watermark minus ``allowed``); only
+   shared windows are summed for it, over the batches that can have them,
 5. records its watermark last, so a replayed batch sees the same start.
 
 Arrival times are assumed to grow from one micro-batch to the next, as
@@ -24,7 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
@@ -36,6 +37,8 @@ from tallyset.streaming.common import read_log, write_batch
 
 ALLOWED = dt.timedelta(hours=2)
 COUNT_SCHEMA = "window_start TIMESTAMP_NTZ, collection STRING, token STRING, cnt BIGINT"
+#: ``rows_in`` is a folder level of the log: ``one_batch`` or ``several`` (which may turn out to be one).
+LOG_SCHEMA = f"{COUNT_SCHEMA}, rows_in STRING"
 
 HOURLY_TOKEN_COUNTS_SQL = r"""
 WITH arrivals AS (SELECT ingested_at, max(written_at) AS m FROM text_lines GROUP BY ingested_at),
@@ -51,6 +54,13 @@ SELECT window_start, collection, token, count(*) AS cnt FROM t GROUP BY ALL
 """
 
 
+def arrival_bounds(batch: DataFrame, allowed: dt.timedelta = ALLOWED) -> DataFrame:
+    """``batch`` as far as `window_cutoffs` needs it: the last ``written_at`` and first ``ingested_at`` of each hour."""
+    hours = [F.date_trunc("hour", F.col("written_at")), F.date_trunc("hour", F.col("written_at") - F.lit(allowed))]
+    bounds = batch.groupBy(*(hour.alias(name) for hour, name in zip(hours, ("written", "closes"), strict=True)))
+    return bounds.agg(F.max("written_at").alias("written_at"), F.min("ingested_at").alias("ingested_at")).drop("written", "closes")
+
+
 def window_cutoffs(batch: DataFrame, allowed: dt.timedelta = ALLOWED) -> DataFrame:
     """One row per hour of event time: ``window_start``, ``cutoff`` and ``reached``.
 
@@ -89,9 +99,26 @@ def window_counts(batch: DataFrame, cutoffs: DataFrame, start: dt.datetime | Non
     return toks.groupBy("window_start", "collection", "token").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _write_counts(df: DataFrame, counts: str, batch_id: int) -> None:
-    """Store a batch's window counts under ``batch_id=<n>``, sorted by window within each file."""
-    df.sortWithinPartitions("window_start").write.mode("overwrite").parquet(f"{counts}/batch_id={batch_id}")
+def _ends_by(edge: dt.datetime) -> Column:
+    return F.col("window_start") <= wall_clock(edge - dt.timedelta(hours=1))
+
+
+def _write_counts(df: DataFrame, counts: str, batch_id: int, start: dt.datetime | None, reached: dt.datetime | None) -> None:
+    """Store a batch's window counts under ``batch_id=<n>``, those of windows that no other batch has on their own."""
+    # Earlier rows were written by `start`, and later ones are late for a window that ends `ALLOWED` before `reached`.
+    whole = _ends_by(reached - ALLOWED) if reached else F.lit(False)
+    if start is not None:
+        whole = whole & (F.col("window_start") > wall_clock(start))
+    marked = df.withColumn("rows_in", F.when(whole, "one_batch").otherwise("several"))
+    ordered = marked.sortWithinPartitions("rows_in", "window_start")
+    ordered.write.mode("overwrite").partitionBy("rows_in").parquet(f"{counts}/batch_id={batch_id}")
+
+
+def _summed(log: DataFrame) -> DataFrame:
+    """Counts per window, collection and token; windows that lie in one batch are complete as they are stored."""
+    columns = ["window_start", "collection", "token", "cnt"]
+    shared = log.where("rows_in = 'several'").groupBy(*columns[:3]).agg(F.sum("cnt").alias("cnt"))
+    return log.where("rows_in = 'one_batch'").select(columns).unionByName(shared)
 
 
 def start_hourly_counts(
@@ -99,26 +126,27 @@ def start_hourly_counts(
 ) -> StreamingQuery:
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Only the cutoffs are kept: they are few, and the lines are read once more for the counts.
-        cutoffs = window_cutoffs(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        prior = read_log(spark, progress, "wm TIMESTAMP_NTZ").where(F.col("batch_id") < batch_id)
+        start = prior.agg(F.max("wm")).first()[0]
+        # A few rows per hour, so the lines are read once for them and once more for the counts.
+        bounds = arrival_bounds(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            prior = read_log(spark, progress, "wm TIMESTAMP_NTZ").where(F.col("batch_id") < batch_id)
-            start = prior.agg(F.max("wm")).first()[0]
-            _write_counts(window_counts(batch, cutoffs, start), counts, batch_id)
-            reached = cutoffs.agg(F.max("reached")).first()[0]
+            reached = bounds.agg(F.max("written_at")).first()[0]
+            new_wm = max((w for w in (start, reached) if w is not None), default=None)
+            _write_counts(window_counts(batch, window_cutoffs(bounds), start), counts, batch_id, start, new_wm)
         finally:
-            cutoffs.unpersist()
-        new_wm = max(w for w in (start, reached) if w is not None) if (start or reached) else None
+            bounds.unpersist()
         if new_wm is not None:
-            old_edge = (start - ALLOWED) if start is not None else None
-            new_edge = new_wm - ALLOWED
-            # Bounds on window_start itself, so the filter reaches the Parquet scan.
-            closing = F.col("window_start") <= wall_clock(new_edge - dt.timedelta(hours=1))
-            if old_edge is not None:
-                closing = closing & (F.col("window_start") > wall_clock(old_edge - dt.timedelta(hours=1)))
-            done = read_log(spark, counts, COUNT_SCHEMA).where(F.col("batch_id") <= batch_id).where(closing)
-            final = done.groupBy("window_start", "collection", "token").agg(F.sum("cnt").alias("cnt"))
-            write_batch(final, emitted, batch_id)
+            closing, first = _ends_by(new_wm - ALLOWED), 0
+            if start is not None:
+                closing = closing & ~_ends_by(start - ALLOWED)
+                # Batches that had not come as far as the oldest open window have no rows to add.
+                open_since = wall_clock(start - ALLOWED - dt.timedelta(hours=1))
+                first = prior.where(F.col("wm") > open_since).agg(F.min("batch_id")).first()[0]
+            # Windows that an earlier batch had to itself were emitted with it.
+            shared_before = F.col("batch_id").between(first, batch_id - 1) & (F.col("rows_in") == "several")
+            log = read_log(spark, counts, LOG_SCHEMA).where(shared_before | (F.col("batch_id") == batch_id))
+            write_batch(_summed(log.where(closing)), emitted, batch_id)
         spark.createDataFrame([(new_wm,)], "wm TIMESTAMP_NTZ").write.mode("overwrite").parquet(
             f"{progress}/batch_id={batch_id}"
         )
@@ -130,8 +158,7 @@ def start_hourly_counts(
 
 def read_hourly_counts(spark: SparkSession, counts: str) -> DataFrame:
     """Counts of every window so far, closed or still open: ``window_start, collection, token, cnt``."""
-    log = read_log(spark, counts, COUNT_SCHEMA)
-    return log.groupBy("window_start", "collection", "token").agg(F.sum("cnt").alias("cnt"))
+    return _summed(read_log(spark, counts, LOG_SCHEMA))
 
 
 def read_emitted_windows(spark: SparkSession, emitted: str) -> DataFrame:
