@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,9 @@ GRAM = 32
 #: Windows merged at a time at least, and bytes sorted in one shard.
 MERGED = 12_000
 SHARD = 12_000
-#: Bytes that a merge reads as one letter; a divisor of ``LENGTH``.
+#: Bytes in a letter of the transforms.  A merge doubles its letters ``JOINS`` times; the result divides ``LENGTH``.
 LETTER = 5
+JOINS = 2
 #: Different stretches of one hash that meet in one task at most.
 CROWD = 1_000
 #: Bytes of a long text that are looked at together.
@@ -82,9 +84,10 @@ def sort_suffixes(codes: np.ndarray, depth: int) -> np.ndarray:
     for k in range(8):
         rank = rank << np.uint64(8) | circle[k : k + len(codes)]
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         new = np.zeros(len(codes), np.int64)
-        new[1:] = rank[order[1:]] != rank[order[:-1]]
+        ranked = rank[order]
+        new[1:] = ranked[1:] != ranked[:-1]
         rank = np.empty_like(new)
         rank[order] = np.cumsum(new)
         if width >= depth or rank.max(initial=0) == len(codes) - 1:
@@ -116,7 +119,7 @@ def merge_transforms(orders: list[np.ndarray], transforms: list[np.ndarray], dep
     puts the suffixes that start one letter earlier in order, so after enough passes all stand in order
     of their first ``depth`` codes; none is compared or sorted again.  Returns where each place of the
     interleave comes from, counted over all shards, and the length of the prefix it shares with the place
-    before it, in whole letters (``depth`` where that is at least as long).
+    before it, in whole joined letters (``depth`` where that is at least as long).
     """
     before = np.unique(np.concatenate(transforms), return_inverse=True)[1].astype(np.int32)
     earlier, start = [], 0
@@ -126,16 +129,21 @@ def merge_transforms(orders: list[np.ndarray], transforms: list[np.ndarray], dep
         earlier.append(rank[order - LETTER])
         start += len(order)
     earlier = np.concatenate(earlier)
+    # Every pass moves all suffixes, so it pays to join neighbouring letters first and make fewer passes.
+    for _ in range(JOINS):
+        before = np.unique(before[earlier] * np.int64(len(before)) + before, return_inverse=True)[1].astype(np.int32)
+        earlier = earlier[earlier]
+    letter = LETTER << JOINS
     source = np.arange(len(before), dtype=np.int32)
     group = np.zeros(len(before), np.int32)
     # A border between two groups stays where it first shows up.
     common = np.zeros(len(before), np.uint8)
-    for _ in range(depth // LETTER):
+    for _ in range(depth // letter):
         code = before[source]
         order = _stable_order(code)
         source, group, code = earlier[source[order]], group[order], code[order]
         same = (code[1:] == code[:-1]) & (group[1:] == group[:-1])
-        common[1:] += same * np.uint8(LETTER)
+        common[1:] += same * np.uint8(letter)
         group[0] = 0
         np.cumsum(~same, out=group[1:])
     return source, common
@@ -163,7 +171,7 @@ def earlier_windows(texts: list[bytes], position: np.ndarray) -> list[np.ndarray
         owner = np.repeat(members, sizes)
         offset = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         offset[offset > np.repeat(sizes, sizes) - LENGTH] = -1
-        places.append(np.stack([owner[order], offset[order]]))
+        places.append(np.stack([owner[order], offset[order]]).astype(np.int32))
     source, common = merge_transforms(orders, transforms, LENGTH)
     merged = np.concatenate(places, axis=1)[:, source]
     interval = np.cumsum(common < LENGTH)
@@ -281,11 +289,13 @@ def _take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("key", pa.int64()), (ID, pa.int64()), (HASH, pa.int64()), ("start", pa.int64()), ("n", pa.int64()), ("bytes", pa.binary())])
     for batch in slices(batches, "text"):
         rows, crowded = [], []
-        for r in batch.to_pylist():
-            text = r["text"].encode()
-            for s in r["stretches"]:
-                row = (s["key"], r[ID], r[HASH], s["start"], s["n"], text[s["start"] : s["start"] + s["n"] + LENGTH - 1])
-                (crowded if s["crowded"] else rows).append(row)
+        texts = [t.encode() for t in batch.column("text").to_pylist()]
+        nested = batch.column("stretches")
+        owner = pc.list_parent_indices(nested)
+        columns = [nested.flatten().field(c) for c in ("key", "start", "n", "crowded")] + [batch.column(c).take(owner) for c in (ID, HASH)] + [owner]
+        for key, start, n, is_crowded, doc_id, text_hash, i in zip(*(c.to_pylist() for c in columns), strict=True):
+            row = (key, doc_id, text_hash, start, n, texts[i][start : start + n + LENGTH - 1])
+            (crowded if is_crowded else rows).append(row)
         if crowded:
             rows.extend(_part(pd.DataFrame(crowded, columns=schema.names)))
         for at in range(0, len(rows), 50_000):

@@ -174,3 +174,21 @@ def test_stretches_of_one_hash_are_settled_as_they_come():
         settled += [(r["id"], r["open"], len(taken)) for r in out.to_pylist()]
     assert sorted(r[:2] for r in settled) == [(i, i % 20 == 0) for i in range(200)]
     assert all(seen <= i // 10 + 3 for i, _, seen in settled)
+
+
+def test_a_merge_joins_letters_to_make_few_passes(monkeypatch):
+    passes, sort = [], repeated_passages._stable_order
+    monkeypatch.setattr(repeated_passages, "_stable_order", lambda numbers: passes.append(len(numbers)) or sort(numbers))
+    monkeypatch.setattr(repeated_passages, "SHARD", 400)
+    pick = random.Random(2)
+    noise = lambda n: bytes(pick.choices(b"ab\x00\xff", k=n))
+    passage = noise(180)
+    texts = [noise(pick.randint(0, 60)) + passage[pick.randint(0, 70) :] + noise(40) for _ in range(12)] + [b"a" * 230, passage, passage]
+    position = np.arange(len(texts)) * 1000
+    found, seen = repeated_passages.earlier_windows(texts, position), set()
+    for text, late in zip(texts, found, strict=True):
+        windows = [text[k : k + 100] for k in range(len(text) - 99)]
+        again = [k for k, window in enumerate(windows) if window in seen or window in windows[:k]]
+        assert late.tolist() == again
+        seen.update(windows)
+    assert len(passes) == 5
